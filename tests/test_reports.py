@@ -1,0 +1,31 @@
+"""The reports against their reference SQL on the test tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from measure_lake import jobs
+from measure_lake.plans import reports_sql as S
+from tests.compare import assert_same
+
+CASES = [
+    ("yearly_total", S.YEARLY_TOTAL_SQL, False),
+    ("yearly_max_since", S.YEARLY_MAX_SINCE_SQL, False),
+    ("state_max", S.STATE_MAX_SQL, False),
+    ("year_state_average", S.YEAR_STATE_AVERAGE_SQL, True),
+    ("state_totals", S.STATE_TOTALS_SQL, True),
+    ("state_average", S.STATE_AVERAGE_SQL, False),
+    ("county_min", S.COUNTY_MIN_SQL, False),
+    ("nested_aggregate", S.NESTED_AGGREGATE_SQL, False),
+    ("report_top_n", S.REPORT_TOP_N_SQL, True),
+    ("peak_year", S.PEAK_YEAR_SQL, False),
+    ("state_measure_max", S.STATE_MEASURE_MAX_SQL, False),
+    ("top_state", S.TOP_STATE_SQL, False),
+    ("lowest_county", S.LOWEST_COUNTY_SQL, False),
+    ("measure_year_stats", S.MEASURE_YEAR_STATS_SQL, False),
+]
+
+
+@pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql(spark, sf001, name, sql, ordered):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, sql, ordered)
