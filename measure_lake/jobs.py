@@ -11,16 +11,23 @@ report parameters with their defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from measure_lake.plans import analytics as N
+from measure_lake.plans import audits as A
+from measure_lake.plans import exports as X
+from measure_lake.plans import loads as L
 from measure_lake.plans import reports as R
 from measure_lake.schema import (
     DEFAULT_FROM_YEAR,
     DEFAULT_STATE,
     OZONE_DAYS,
     OZONE_PERSON_DAYS,
+    LOADED_COLUMNS,
+    PM25_DAYS,
     PM25_PERSON_DAYS,
 )
-from measure_lake.sources.tables import stored_rows
+from measure_lake.sources.tables import export_docs, new_work_dir, read_table, stored_rows
 
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +113,271 @@ def report_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 def measure_year_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.measure_year_stats(_measurements(spark, tables_dir))
+
+
+# --- Export checks and change tracking ---------------------------------------
+
+
+def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_docs(spark, tables_dir)
+
+
+def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.parse_envelopes(_docs(spark, tables_dir))
+
+
+def unnest_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.unnest_export_rows(_docs(spark, tables_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing rows with reasons, written to their own table and read back."""
+    path = new_work_dir(spark, "quarantine")
+    X.quarantine_bad_rows(_docs(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def row_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.row_numbering(_docs(spark, tables_dir))
+
+
+def export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.export_summary(_docs(spark, tables_dir))
+
+
+def export_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.export_freshness(_docs(spark, tables_dir))
+
+
+def late_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.late_export_audit(_docs(spark, tables_dir))
+
+
+def export_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.export_schema_check(
+        _docs(spark, tables_dir), read_table(spark, tables_dir, "export_columns")
+    )
+
+
+def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.export_diff(_docs(spark, tables_dir))
+
+
+def value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.value_history(_docs(spark, tables_dir))
+
+
+def upsert_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every valid export into a keyed table and return the table."""
+    path = new_work_dir(spark, "upsert")
+    L.merge_into_keyed(spark, X.upsert_rows(_docs(spark, tables_dir)), path)
+    return L.read_keyed(spark, path).select(*X.UPSERT_COLUMNS)
+
+
+# --- Loads --------------------------------------------------------------------
+
+
+def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every valid export into a fresh year-partitioned table and return it."""
+    root = new_work_dir(spark, "measurements")
+    L.apply_exports(spark, _docs(spark, tables_dir), root)
+    return L.read_loaded(spark, root).select(*LOADED_COLUMNS)
+
+
+def reload_idempotence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all exports twice into the same table; the table after the second load."""
+    root = new_work_dir(spark, "measurements")
+    docs = _docs(spark, tables_dir)
+    L.apply_exports(spark, docs, root)
+    L.apply_exports(spark, docs, root)
+    return L.read_loaded(spark, root).select(
+        "export_id", "row_pos", "measure_name", "state_name", "county_name", "value", "year"
+    )
+
+
+def append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every valid export's rows under fresh file names and return the table."""
+    root = new_work_dir(spark, "appended")
+    L.append_exports(_docs(spark, tables_dir), root)
+    return L.read_loaded(spark, root).select(
+        "export_id", "row_pos", "row_index", "measure_id", "measure_name", "state_name",
+        "county_fips", "county_name", "report_year", "value_raw", "value", "year",
+    )
+
+
+def as_of_snapshot(
+    spark: SparkSession, tables_dir: str, as_of: str = "2024-07-01 00:00:00Z"
+) -> DataFrame:
+    """The loaded table as it stood at ``as_of``: only exports fetched by then count.
+
+    ``as_of`` is timestamp text with an explicit offset, so the result does not
+    depend on the session time zone.
+    """
+    docs = _docs(spark, tables_dir).where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+    return L.latest_snapshot_rows(spark, docs).select(
+        "export_id", "row_pos", "measure_name", "state_name", "county_name", "value", "year"
+    )
+
+
+# --- Audits of the stored table -----------------------------------------------
+
+
+def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stored_rows(spark, tables_dir)
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "stored_files")
+
+
+def typed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.typed_values(_stored(spark, tables_dir))
+
+
+def measure_filter(
+    spark: SparkSession,
+    tables_dir: str,
+    measure: str = OZONE_DAYS,
+    state: str | None = None,
+    from_year: int | None = None,
+) -> DataFrame:
+    return A.measure_filter(_stored(spark, tables_dir), measure, state, from_year)
+
+
+def dedupe_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.dedupe_stored_rows(_stored(spark, tables_dir))
+
+
+def duplicate_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.duplicate_load_audit(_stored(spark, tables_dir), _files(spark, tables_dir))
+
+
+def year_mismatch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.year_mismatch_audit(_stored(spark, tables_dir))
+
+
+def shifted_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.shifted_row_audit(_stored(spark, tables_dir))
+
+
+def invalid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.invalid_values(_stored(spark, tables_dir))
+
+
+def measure_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.measure_name_variants(_stored(spark, tables_dir))
+
+
+def county_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.county_name_conflicts(_stored(spark, tables_dir))
+
+
+def unit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unit_conflicts(_stored(spark, tables_dir))
+
+
+def null_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.null_value_profile(_stored(spark, tables_dir))
+
+
+def measure_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.measure_catalog(_stored(spark, tables_dir))
+
+
+def partition_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.partition_manifest(_stored(spark, tables_dir))
+
+
+def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.orphan_files(_files(spark, tables_dir))
+
+
+def partition_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.partition_discovery(_files(spark, tables_dir))
+
+
+# --- Analytics -------------------------------------------------------------------
+
+
+def approx_state_median(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.approx_state_median(_measurements(spark, tables_dir), measure)
+
+
+def approx_distinct_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.approx_distinct_counties(_measurements(spark, tables_dir))
+
+
+def trend_slope(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.trend_slope(_measurements(spark, tables_dir), measure)
+
+
+def cross_measure_correlation(
+    spark: SparkSession, tables_dir: str, a: str = OZONE_DAYS, b: str = PM25_DAYS
+) -> DataFrame:
+    return N.cross_measure_correlation(_measurements(spark, tables_dir), a, b)
+
+
+def value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.value_outliers(_measurements(spark, tables_dir))
+
+
+def missing_year_fill(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.missing_year_fill(_measurements(spark, tables_dir), measure)
+
+
+def value_forecast(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.value_forecast(_measurements(spark, tables_dir), measure)
+
+
+def county_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return N.county_clusters(_measurements(spark, tables_dir), k=k)
+
+
+def state_year_pivot(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.state_year_pivot(_measurements(spark, tables_dir), measure)
+
+
+def county_coverage(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.county_coverage(_measurements(spark, tables_dir), measure)
+
+
+def year_over_year_change(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.year_over_year_change(_measurements(spark, tables_dir), measure)
+
+
+def rolling_three_year_mean(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.rolling_three_year_mean(_measurements(spark, tables_dir), measure)
+
+
+def state_rollup(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.state_rollup(_measurements(spark, tables_dir), measure)
+
+
+def county_rank_within_state(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.county_rank_within_state(_measurements(spark, tables_dir), measure)
+
+
+def top_counties_by_total(
+    spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS, k: int = 20
+) -> DataFrame:
+    return N.top_counties_by_total(_measurements(spark, tables_dir), measure, k)
+
+
+def exceedance_streaks(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.exceedance_streaks(_measurements(spark, tables_dir), measure)
+
+
+def state_share_of_year(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.state_share_of_year(_measurements(spark, tables_dir), measure)
+
+
+def cumulative_state_totals(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.cumulative_state_totals(_measurements(spark, tables_dir), measure)
+
+
+def state_median_exact(spark: SparkSession, tables_dir: str, measure: str = OZONE_DAYS) -> DataFrame:
+    return N.state_median_exact(_measurements(spark, tables_dir), measure)
+
+
+def monitor_vs_modeled(spark: SparkSession, tables_dir: str, measure: str = PM25_PERSON_DAYS) -> DataFrame:
+    return N.monitor_vs_modeled(_measurements(spark, tables_dir), measure)

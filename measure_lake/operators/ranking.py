@@ -2,8 +2,8 @@
 
 ``extreme_rows`` answers "which group holds the largest (smallest) value" by
 comparing each row with its partition's extreme.  When the partition is
-global, the extreme is one aggregate row joined back by broadcast (its size is
-one row), so no step ever gathers the whole input into a single task.
+global, the extreme is a scalar subquery evaluated once and compared as a
+value, so no step ever gathers the whole input into a single task.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ def extreme_rows(
     agg = F.max if largest else F.min
     present = df.where(F.col(value).isNotNull())
     if not partition_by:
-        best = present.agg(agg(value).alias("_best"))
-        return present.join(F.broadcast(best), F.col(value) == F.col("_best")).drop(
-            "_best"
-        )
+        # A scalar subquery: the extreme is computed once and compared as a value.
+        return present.where(F.col(value) == present.select(agg(value)).scalar())
     best = present.groupBy(*partition_by).agg(agg(value).alias("_best"))
     keys = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in partition_by]
     cond = keys[0]
