@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from measure_lake.plans import analytics as N
 from measure_lake.plans import audits as A
+from measure_lake.plans import catalog as C
 from measure_lake.plans import exports as X
+from measure_lake.plans import files as FL
 from measure_lake.plans import loads as L
 from measure_lake.plans import reports as R
 from measure_lake.schema import (
@@ -381,3 +383,71 @@ def state_median_exact(spark: SparkSession, tables_dir: str, measure: str = OZON
 
 def monitor_vs_modeled(spark: SparkSession, tables_dir: str, measure: str = PM25_PERSON_DAYS) -> DataFrame:
     return N.monitor_vs_modeled(_measurements(spark, tables_dir), measure)
+
+
+# --- Files, catalog and the report suite ---------------------------------------
+
+
+def csv_staging_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.csv_staging_roundtrip(spark, _docs(spark, tables_dir), new_work_dir(spark, "staging-csv"))
+
+
+def positional_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.positional_scan(spark, _docs(spark, tables_dir), new_work_dir(spark, "positional"))
+
+
+def year_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.year_buckets(spark, _docs(spark, tables_dir), new_work_dir(spark, "year-buckets"))
+
+
+def partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.partition_overwrite(
+        spark, _stored(spark, tables_dir), _docs(spark, tables_dir), new_work_dir(spark, "overwrite")
+    )
+
+
+def parquet_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.parquet_conversion(spark, _stored(spark, tables_dir), new_work_dir(spark, "converted"))
+
+
+def file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.file_compaction(spark, _stored(spark, tables_dir), new_work_dir(spark, "compaction"))
+
+
+def stored_vs_export_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FL.stored_vs_export_reconcile(spark, _stored(spark, tables_dir), _docs(spark, tables_dir))
+
+
+# The default caller query of ``catalog_sql``: yearly row counts and totals
+# of one measure, with the measure and first year as bound parameters.
+CATALOG_SQL_TEXT = (
+    "SELECT year, count(*) AS rows, sum(try_cast(trim(value) AS DOUBLE)) AS total_value "
+    "FROM IDENTIFIER(:table) WHERE measure_name = :measure AND year >= :from_year "
+    "GROUP BY year"
+)
+
+
+def catalog_sql(
+    spark: SparkSession,
+    tables_dir: str,
+    text: str = CATALOG_SQL_TEXT,
+    args: dict | None = None,
+    database: str = "measurements",
+) -> DataFrame:
+    """Register the stored rows in the catalog and run a caller's parameterised SQL on them."""
+    location = f"{tables_dir.rstrip('/')}/stored_rows.parquet"
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
+    name = f"{database}.stored_rows"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+    bound = {"table": name, "measure": OZONE_DAYS, "from_year": DEFAULT_FROM_YEAR}
+    bound.update(args or {})
+    return C.run_sql(spark, text, bound)
+
+
+def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discover partitions, run and store the seven reports, return them in long form."""
+    out_root = new_work_dir(spark, "reports")
+    partitions = A.partition_discovery(_files(spark, tables_dir))
+    partitions.write.parquet(f"{out_root}/_partitions")
+    return R.run_report_suite(spark, _measurements(spark, tables_dir), out_root)

@@ -215,3 +215,27 @@ def to_long_form(name: str, report: DataFrame, value_column: str) -> DataFrame:
 def suite_reports(m: DataFrame) -> list[tuple[str, DataFrame, str]]:
     """The seven reports with default parameters, in order."""
     return [(name, fn(m), value_col) for name, fn, value_col in SUITE]
+
+
+def run_report_suite(spark, m: DataFrame, out_root: str) -> DataFrame:
+    """Run the seven reports in order, store each under ``out_root/<name>``, return them long.
+
+    Each report is written before the next one starts, so a failure stops
+    the suite and leaves nothing stored after it.  The typed input is
+    persisted across the seven reports, which all read it.
+    """
+    from pyspark import StorageLevel
+
+    m = m.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, report, value_col in suite_reports(m):
+            to_long_form(name, report, value_col).write.mode("overwrite").parquet(
+                f"{out_root}/{name}"
+            )
+    finally:
+        m.unpersist()
+    parts = [spark.read.parquet(f"{out_root}/{name}") for name, _, _ in SUITE]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
