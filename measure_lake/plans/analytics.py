@@ -74,7 +74,12 @@ def missing_year_fill(m: DataFrame, measure: str = OZONE_DAYS) -> DataFrame:
     y = yearly_values(m, measure).where(F.col("value").isNotNull())
     span = y.groupBy("county_fips").agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
     grid = span.select("county_fips", F.explode(F.sequence("_lo", "_hi")).alias("year"))
-    full = grid.join(y, ["county_fips", "year"], "left")
+    cond = F.col("g.county_fips").eqNullSafe(F.col("y.county_fips")) & (
+        F.col("g.year") == F.col("y.year")
+    )
+    full = grid.alias("g").join(y.alias("y"), cond, "left").select(
+        "g.county_fips", "g.year", "y.value"
+    )
     before = Window.partitionBy("county_fips").orderBy("year").rowsBetween(
         Window.unboundedPreceding, 0
     )

@@ -217,8 +217,8 @@ def orphan_files(files: DataFrame) -> DataFrame:
     """Objects the table never reads, or that hold nothing, with the reason."""
     parts = _path_parts()
     hidden = F.exists(parts, lambda p: p.startswith(".") | p.startswith("_"))
-    parent = F.element_at(parts, -2)
-    proper_dir = F.coalesce(parent.rlike(r"^year=[0-9]+$"), F.lit(False)) & (F.size(parts) >= 2)
+    parent = F.when(F.size(parts) >= 2, F.get(parts, F.size(parts) - 2))
+    proper_dir = F.coalesce(parent.rlike(r"^year=[0-9]+$"), F.lit(False))
     reason = (
         F.when(hidden, F.lit("hidden"))
         .when(~proper_dir, F.lit("bad_partition"))
@@ -234,7 +234,7 @@ def partition_discovery(files: DataFrame, root: str = DATA_ROOT) -> DataFrame:
     """Year partitions under ``root`` found from the file listing, with files and bytes."""
     pattern = "^" + root.rstrip("/").replace(".", "[.]") + r"/year=([0-9]+)/[^/._][^/]*$"
     data = files.where(F.col("file_path").rlike(pattern)).withColumn(
-        "year", F.regexp_extract("file_path", pattern, 1).cast("int")
+        "year", F.regexp_extract("file_path", pattern, 1).try_cast("int")
     )
     return data.groupBy("year").agg(
         F.count(F.lit(1)).alias("data_files"),

@@ -157,3 +157,21 @@ SELECT 'state_average', NULL, state_name, NULL, NULL, avg_value FROM ({STATE_AVE
 UNION ALL
 SELECT 'county_min', year, state_name, county_name, NULL, min_value FROM ({COUNTY_MIN_SQL})
 """
+
+ORACLE = {
+    "yearly_total": YEARLY_TOTAL_SQL,
+    "yearly_max_since": YEARLY_MAX_SINCE_SQL,
+    "state_max": STATE_MAX_SQL,
+    "year_state_average": YEAR_STATE_AVERAGE_SQL,
+    "state_totals": STATE_TOTALS_SQL,
+    "state_average": STATE_AVERAGE_SQL,
+    "county_min": COUNTY_MIN_SQL,
+    "nested_aggregate": NESTED_AGGREGATE_SQL,
+    "report_top_n": REPORT_TOP_N_SQL,
+    "peak_year": PEAK_YEAR_SQL,
+    "state_measure_max": STATE_MEASURE_MAX_SQL,
+    "top_state": TOP_STATE_SQL,
+    "lowest_county": LOWEST_COUNTY_SQL,
+    "measure_year_stats": MEASURE_YEAR_STATS_SQL,
+    "report_suite": REPORT_SUITE_SQL,
+}

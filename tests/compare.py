@@ -22,21 +22,44 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if hasattr(v, "as_py"):
+        return v.as_py()
     return v
 
 
+def _key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{v:.6g}"))
+        elif v is None:
+            out.append((0, ""))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_equal(spark_rows: list[tuple], sql_rows: list[tuple], ordered: bool = False) -> bool:
     a = [tuple(_norm(v) for v in r) for r in spark_rows]
     b = [tuple(_norm(v) for v in r) for r in sql_rows]
-    if ordered:
-        return a == b
-    return Counter(a) == Counter(b)
+    if len(a) != len(b):
+        return False
+    if not ordered:
+        a = sorted(a, key=_key)
+        b = sorted(b, key=_key)
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
 
 
 def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
@@ -45,8 +68,8 @@ def assert_same(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
     assert list(df.columns) == cols, (df.columns, cols)
     assert len(got) == len(expected), (len(got), len(expected))
     if not rows_equal(got, expected, ordered):
-        a = Counter(tuple(_norm(v) for v in r) for r in got)
-        b = Counter(tuple(_norm(v) for v in r) for r in expected)
+        a = Counter(_key(tuple(_norm(v) for v in r)) for r in got)
+        b = Counter(_key(tuple(_norm(v) for v in r)) for r in expected)
         raise AssertionError(
-            f"only in spark: {list((a - b).items())[:5]}; only in sql: {list((b - a).items())[:5]}"
+            f"only in spark: {list((a - b).items())[:3]}; only in sql: {list((b - a).items())[:3]}"
         )
