@@ -17,18 +17,27 @@ def extreme_rows(
     value: str,
     partition_by: list[str] | None = None,
     largest: bool = True,
+    bounded_groups: bool = False,
 ) -> DataFrame:
     """Rows whose ``value`` equals the largest (or smallest) in their partition.
 
     NULL values never win; a partition with only NULL values gives no rows.
     With ``partition_by`` the extreme is computed per group by an aggregate
-    and joined back on the group keys (NULL keys match each other).
+    and joined back on the group keys (NULL keys match each other); with
+    ``bounded_groups`` (groups known to be small) a window computes it in
+    the same pass instead.
     """
     agg = F.max if largest else F.min
     present = df.where(F.col(value).isNotNull())
     if not partition_by:
         # A scalar subquery: the extreme is computed once and compared as a value.
         return present.where(F.col(value) == present.select(agg(value)).scalar())
+    if bounded_groups:
+        # Each group is known to be small (already aggregated rows), so one
+        # window pass replaces a second aggregate and join over the input.
+        w = Window.partitionBy(*partition_by)
+        best = present.withColumn("_best", agg(value).over(w))
+        return best.where(F.col(value) == F.col("_best")).drop("_best")
     best = present.groupBy(*partition_by).agg(agg(value).alias("_best"))
     keys = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in partition_by]
     cond = keys[0]

@@ -166,9 +166,14 @@ def top_state(m: DataFrame, measure: str = OZONE_DAYS) -> DataFrame:
 
 
 def lowest_county(m: DataFrame, measure: str = OZONE_DAYS) -> DataFrame:
-    """Per year and state, the county or counties with the lowest value; ties kept."""
+    """Per year and state, the county or counties with the lowest value; ties kept.
+
+    After the per-county aggregate a (year, state) group holds at most one
+    row per county name of the state, so the group minimum is a window.
+    """
     return extreme_rows(
-        county_min(m, measure), "min_value", ["year", "state_name"], largest=False
+        county_min(m, measure), "min_value", ["year", "state_name"], largest=False,
+        bounded_groups=True,
     )
 
 
