@@ -59,14 +59,27 @@ SELECT state_fips, count(*) AS n_pairs,
 FROM p GROUP BY state_fips HAVING count(*) >= 3
 """
 
+# Quartiles in exact decimal arithmetic: position p * (n - 1) in the sorted
+# values, interpolated linearly between its neighbours.
 VALUE_OUTLIERS_SQL = f"""
 WITH u AS ({USABLE_ROWS_SQL}),
-q AS (SELECT measure_name, year, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
-      FROM u WHERE value IS NOT NULL GROUP BY measure_name, year)
-SELECT u.source_file, u.row_index, u.measure_name, u.year, u.county_fips, u.value, q.q1, q.q3
+s AS (SELECT measure_name, year, count(*) AS n,
+             list_sort(list(CAST(value AS DECIMAL(18, 6)))) AS vs
+      FROM u WHERE value IS NOT NULL GROUP BY measure_name, year),
+p AS (SELECT *, CAST(0.25 * (n - 1) AS DECIMAL(18, 2)) AS p1, CAST(0.75 * (n - 1) AS DECIMAL(18, 2)) AS p3
+      FROM s),
+q AS (SELECT measure_name, year,
+        vs[CAST(floor(p1) AS BIGINT) + 1]
+          + (vs[CAST(ceil(p1) AS BIGINT) + 1] - vs[CAST(floor(p1) AS BIGINT) + 1]) * (p1 - floor(p1)) AS q1d,
+        vs[CAST(floor(p3) AS BIGINT) + 1]
+          + (vs[CAST(ceil(p3) AS BIGINT) + 1] - vs[CAST(floor(p3) AS BIGINT) + 1]) * (p3 - floor(p3)) AS q3d
+      FROM p)
+SELECT u.source_file, u.row_index, u.measure_name, u.year, u.county_fips, u.value,
+       CAST(q.q1d AS DOUBLE) AS q1, CAST(q.q3d AS DOUBLE) AS q3
 FROM u JOIN q ON u.measure_name IS NOT DISTINCT FROM q.measure_name
              AND u.year IS NOT DISTINCT FROM q.year
-WHERE u.value < q.q1 - 3 * (q.q3 - q.q1) OR u.value > q.q3 + 3 * (q.q3 - q.q1)
+WHERE CAST(u.value AS DECIMAL(18, 6)) < q.q1d - 3 * (q.q3d - q.q1d)
+   OR CAST(u.value AS DECIMAL(18, 6)) > q.q3d + 3 * (q.q3d - q.q1d)
 """
 
 MISSING_YEAR_FILL_SQL = f"""
