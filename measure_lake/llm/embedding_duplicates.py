@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from measure_lake.llm.links import link_buckets
+from measure_lake.llm.links import link_buckets, shared_buckets
 
 MIN_COSINE = 0.9
 TABLES, PROBES, SCALE = 12, 6, 0.55
@@ -120,7 +120,7 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
         a, b = (firsts.select(F.col("id").alias(s), F.col("vector").alias(f"{s}_vector")) for s in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "a_vector", "b_vector").mapInArrow(_confirm, "a long, b long")
 
-    groups = link_buckets(buckets, check).checkpoint()
+    groups = link_buckets(shared_buckets(buckets), check).checkpoint()
     # Within a group all links are counted, block by block; only counts leave a task.
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").join(firsts, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))

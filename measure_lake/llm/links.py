@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,14 +35,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def link_buckets(buckets: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows (key, id) of buckets that hold several ids, with the first id of each."""
+    several = buckets.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").select("key", "first")
+    return buckets.join(several, "key").checkpoint()
+
+
+def link_buckets(
+    shared: DataFrame,
+    check: Callable[[DataFrame], DataFrame],
+    facts: DataFrame | None = None,
+    may_link: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """(id, component) for the items that have a link.
 
-    buckets: (key, id), each row once. check: keeps, of candidate pairs (a, b),
-    those that are links.
+    shared: what shared_buckets returns. check: keeps, of candidate pairs
+    (a, b), those that are links. may_link: a cheap condition on the facts
+    (id, fact) of two items that every link meets.
     """
-    several = buckets.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").select("key", "first")
-    shared = buckets.join(several, "key").checkpoint()
     near_first = check(shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()).checkpoint()
     found = connected_components(near_first)
 
@@ -50,9 +60,12 @@ def link_buckets(buckets: DataFrame, check: Callable[[DataFrame], DataFrame]) ->
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").select("key", "main")
     mixed = placed.join(main, "key")
-    outside = mixed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("a_component"), "main")
-    inside = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"))
+    mixed = mixed.withColumn("fact", F.lit(None)) if facts is None else mixed.join(facts, "id")
+    outside = mixed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("fact").alias("a_fact"), "main")
+    inside = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("fact").alias("b_fact"))
     apart = (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b")))
-    rest = outside.join(inside, "key").where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    if may_link is not None:
+        apart &= may_link(F.col("a_fact"), F.col("b_fact"))
+    rest = outside.join(inside, (outside["key"] == inside["key"]) & apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = check(rest.join(near_first, ["a", "b"], "left_anti"))
     return connected_components(near_first.unionByName(across))

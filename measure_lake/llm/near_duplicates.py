@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from measure_lake.llm.links import link_buckets
+from measure_lake.llm.links import link_buckets, shared_buckets
 from measure_lake.llm.text import lower_words, spread
 
 SHINGLE = 5
@@ -82,6 +82,24 @@ def chunk_keys(values: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), *[F.get(values, F.lit(i)) for i in places]) for n, (_, places) in enumerate(kept)])
 
 
+def _packed(values: Column) -> Column:
+    """The last 4 bits of each value, 16 values to an integer."""
+    part = lambda k: F.aggregate(F.slice(values, 16 * k + 1, 16), F.lit(0).cast("long"), lambda a, x: F.shiftleft(a, 4).bitwiseOR(x.bitwiseAND(15).cast("long")))
+    return F.struct(*[part(k).alias(f"p{k}") for k in range(VALUES // 16)])
+
+
+def _may_link(a: Column, b: Column) -> Column:
+    """Sizes near enough, and no more than the allowed distance even on 4 bits of each value."""
+
+    def wrong(k: int) -> Column:
+        x = a[f"p{k}"].bitwiseXOR(b[f"p{k}"])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    sizes = 100 * F.least(a["n"], b["n"]) >= 75 * F.greatest(a["n"], b["n"])
+    return sizes & (sum((wrong(k) for k in range(1, VALUES // 16)), wrong(0)) <= MAX_DISTANCE)
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of each row: doc_id, n_shingles, component_id, kept.
 
@@ -97,6 +115,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same = usable.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     firsts = usable.join(same, "print").where("doc_id = first_id").select(F.col("doc_id").alias("id"), "n_shingles", "signature").dropDuplicates(["id"])
     buckets = firsts.select("id", F.explode(chunk_keys(F.col("signature"))).alias("key")).select("key", "id")
+    shared = shared_buckets(buckets)
+    texts = rows.join(shared.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "text").checkpoint()
 
     def side(name: str, frame: DataFrame) -> DataFrame:
         return frame.select(*[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in frame.columns])
@@ -106,10 +126,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         wrong = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x != y), lambda x: x))
         sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= 75 * F.greatest("a_n_shingles", "b_n_shingles")
         near = both.where(sizes & (wrong <= MAX_DISTANCE)).select("a", "b")
-        texts = rows.select(F.col("doc_id").alias("id"), "text")
         return near.join(side("b", texts), "b").join(side("a", texts), "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long").distinct()
 
-    groups = link_buckets(buckets, check)
+    facts = firsts.select("id", F.struct(F.col("n_shingles").alias("n"), _packed(F.col("signature")).alias("p")).alias("f")).select("id", F.struct("f.n", "f.p.*").alias("fact"))
+    groups = link_buckets(shared, check, facts, _may_link)
     # A group's smallest id is among its first documents, so it holds for their copies too.
     member = usable.select("doc_id", "print").join(same, "print").join(groups, F.col("first_id") == F.col("id"), "left")
     member = member.groupBy(F.col("doc_id").alias("member_id")).agg(F.min(F.coalesce("component", "first_id")).alias("component"))
