@@ -11,7 +11,7 @@ Global orders only ever run over aggregated, bounded sets (years, counties).
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -407,14 +407,14 @@ def county_clusters(
     measures: list[str] = CLUSTER_MEASURES,
     k: int = 5,
     seed: int = 7,
-    max_iter: int = 50,
 ) -> DataFrame:
     """Cluster counties by their standardised mean value of each measure (k-means).
 
     Each county's profile is its mean of every measure over all years; a
     measure it never reported takes the all-county mean (zero after
-    standardising).  MLlib's k-means runs distributed, iterating until the
-    centres move less than its tolerance or ``max_iter`` is reached.
+    standardising).  MLlib's k-means runs distributed until the centres move
+    less than its tolerance: a fit that used all its iterations is done again
+    with twice as many.
     """
     rows = m.where(F.col("measure_name").isin(measures) & F.col("county_fips").isNotNull())
     profile = rows.groupBy("county_fips").pivot("measure_name", measures).agg(F.avg("value"))
@@ -422,10 +422,14 @@ def county_clusters(
     profile = profile.select("county_fips", *[F.col(f"`{n}`").alias(c) for n, c in zip(measures, cols)])
     means = profile.agg(*[F.avg(c).alias(c) for c in cols]).first()
     filled = profile.fillna({c: (means[c] if means[c] is not None else 0.0) for c in cols})
-    vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(filled)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n_counties = scaled.count()
-    model = KMeans(k=max(1, min(k, n_counties)), seed=seed, maxIter=max_iter, featuresCol="features").fit(scaled)
+    spread = filled.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first()
+    # A measure on which all counties agree, or with one county only, says nothing.
+    standard = [((F.col(c) - (means[c] or 0.0)) / spread[c] if spread[c] else F.lit(0.0)).alias(f"{c}_z") for c in cols]
+    scaled = VectorAssembler(inputCols=[f"{c}_z" for c in cols], outputCol="features").transform(filled.select("*", *standard))
+    scaled = scaled.persist()
+    iterations = 50
+    while (model := KMeans(k=k, seed=seed, maxIter=iterations, featuresCol="features").fit(scaled)).summary.numIter >= iterations:
+        iterations *= 2
     out = model.transform(scaled)
     return out.select(
         "county_fips",

@@ -76,7 +76,9 @@ def duplicate_load_audit(stored: DataFrame, files: DataFrame) -> DataFrame:
     with equal directory and fingerprint form a group; the earliest file by
     ``modified_at`` (then path) is the original.
     """
-    cols = [c for c in STORED_COLUMNS if c != "source_file"]
+    # The hash skips NULLs, so each column also says whether it is NULL.
+    names = [c for c in STORED_COLUMNS if c != "source_file"]
+    cols = [x for c in names for x in (F.col(c), F.col(c).isNull())]
     row_hash_a = F.xxhash64(*cols).cast("decimal(38,0)")
     row_hash_b = F.xxhash64(F.lit("b"), *cols).cast("decimal(38,0)")
     per_file = stored.groupBy("source_file").agg(

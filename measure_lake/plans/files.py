@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from measure_lake.functions import is_header_line, is_shifted, parse_number
+from measure_lake.operators.snapshots import latest_export
 from measure_lake.plans.loads import load_rows, newer_years, select_winning_rows
 from measure_lake.schema import FIELDS, ROW_WIDTH
 from measure_lake.sinks.files import read_csv, replace_partitions, write_csv
-from measure_lake.sources.envelopes import export_rows
+from measure_lake.sources.envelopes import classify_exports, export_rows
 
 _STAGING_SCHEMA = "row_pos bigint, " + ", ".join(f"{f} string" for f in FIELDS)
 _POSITIONAL_SCHEMA = "row_index string, " + ", ".join(f"{f} string" for f in FIELDS)
@@ -80,11 +81,7 @@ def year_buckets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     and each task writes one file per year it holds.  The folder name carries
     the year text behind a ``y`` so blank and NULL years stay apart.
     """
-    rows = load_rows(docs)
-    latest = rows.agg(F.max(F.struct("fetched_at", "export_id")).alias("_v"))
-    newest = rows.join(
-        F.broadcast(latest), F.col("export_id") == F.col("_v.export_id"), "left_semi"
-    )
+    newest = load_rows(latest_export(classify_exports(docs)).select(docs.columns))
     out = newest.select(
         F.concat(F.lit("y"), F.col("report_year")).alias("bucket"),
         F.col("row_pos").cast("long").alias("row_pos"),
@@ -113,11 +110,7 @@ def partition_overwrite(
         "measure_name", "state_name", "county_name", "report_year", "value", "year",
     )
     replace_partitions(base, root)
-    rows = load_rows(docs)
-    latest = rows.agg(F.max(F.struct("fetched_at", "export_id")).alias("_v"))
-    newest = rows.join(
-        F.broadcast(latest), F.col("export_id") == F.col("_v.export_id"), "left_semi"
-    ).select(*[F.col("value_raw").alias("value") if c == "value" else F.col(c) for c in _OVERWRITE_COLUMNS], "year")
+    newest = load_rows(latest_export(classify_exports(docs)).select(docs.columns)).select(*[F.col("value_raw").alias("value") if c == "value" else F.col(c) for c in _OVERWRITE_COLUMNS], "year")
     replace_partitions(newest, root)
     return spark.read.parquet(root).select("export_id", "year", *_OVERWRITE_COLUMNS[1:])
 

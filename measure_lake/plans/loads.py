@@ -11,6 +11,8 @@ years that change, and the version log is appended only after it succeeds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from measure_lake.functions import parse_number, parse_year
 from measure_lake.operators.numbering import number_rows
 from measure_lake.operators.snapshots import year_winners
-from measure_lake.schema import LOADED_COLUMNS, ROW_WIDTH
+from measure_lake.schema import LOADED_COLUMNS, LOADED_DDL, ROW_WIDTH
 from measure_lake.sinks.files import append_partitions, read_if_exists, replace_partitions
 from measure_lake.sources.envelopes import export_rows
 
@@ -87,11 +89,18 @@ def select_winning_rows(rows: DataFrame, newer: DataFrame) -> DataFrame:
     return rows.alias("l").join(F.broadcast(newer.alias("r")), cond, "left_semi")
 
 
-def apply_exports(spark: SparkSession, docs: DataFrame, table_root: str) -> DataFrame:
+def apply_exports(
+    spark: SparkSession,
+    docs: DataFrame,
+    table_root: str,
+    after_replace: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Apply a set of exports to the table at ``table_root``; returns the years replaced.
 
     Repeating the same load, or loading an older snapshot after a newer one,
-    changes nothing.  An interrupted load is repaired by running it again.
+    changes nothing.  ``after_replace`` gets the replaced years and refreshes
+    what is derived from them.  The version log is written last, so a load that
+    was interrupted anywhere before does all its work when it is run again.
     """
     # Parsed once: the winners and the selected rows both read these rows.
     rows = load_rows(docs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,6 +115,8 @@ def apply_exports(spark: SparkSession, docs: DataFrame, table_root: str) -> Data
         )
         numbered = number_rows(select_winning_rows(rows, newer), ["export_id", "year"], "row_pos")
         replace_partitions(numbered.select(*LOADED_COLUMNS, "fetched_at"), table_root)
+        if after_replace is not None:
+            after_replace(newer)
         # The version log gains a few rows per load, appended once the data is in place.
         newer.coalesce(1).write.mode("append").parquet(f"{table_root}/{VERSIONS_DIR}")
         return newer
@@ -115,7 +126,7 @@ def apply_exports(spark: SparkSession, docs: DataFrame, table_root: str) -> Data
 
 def read_loaded(spark: SparkSession, table_root: str) -> DataFrame:
     """The loaded measurement table; the version log is hidden by its leading underscore."""
-    return spark.read.parquet(table_root)
+    return read_if_exists(spark, table_root, LOADED_DDL)
 
 
 def latest_snapshot_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -147,7 +158,8 @@ def read_keyed(spark: SparkSession, root: str) -> DataFrame:
     return read_if_exists(spark, _current_generation(spark, root), _KEYED_SCHEMA)
 
 
-def _generations(spark: SparkSession, root: str) -> list[str]:
+def _generations(spark: SparkSession, root: str, finished: bool = False) -> list[str]:
+    """Generation folders in order; with ``finished``, only those whose write succeeded."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -155,11 +167,12 @@ def _generations(spark: SparkSession, root: str) -> list[str]:
     if not fs.exists(path):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith("generation="))
+    whole = lambda n: not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{n}/_SUCCESS"))
+    return sorted(n for n in names if n.startswith("generation=") and whole(n))
 
 
 def _current_generation(spark: SparkSession, root: str) -> str:
-    gens = _generations(spark, root)
+    gens = _generations(spark, root, finished=True)
     return f"{root}/{gens[-1]}" if gens else f"{root}/generation=000000"
 
 

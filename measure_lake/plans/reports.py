@@ -158,11 +158,16 @@ def state_measure_max(m: DataFrame) -> DataFrame:
 
 
 def top_state(m: DataFrame, measure: str = OZONE_DAYS) -> DataFrame:
-    """The state or states with the highest total of one measure; ties kept."""
+    """The state or states with the highest total of one measure; ties kept.
+
+    The totals are summed once and compared in one pass: sums of doubles may
+    differ in the last digit when they are computed again.
+    """
     totals = (
         select_rows(m, measure).groupBy("state_name").agg(F.sum("value").alias("total_value"))
     )
-    return extreme_rows(totals, "total_value")
+    one_group = totals.withColumn("_all", F.lit(0))
+    return extreme_rows(one_group, "total_value", ["_all"], bounded_groups=True).drop("_all")
 
 
 def lowest_county(m: DataFrame, measure: str = OZONE_DAYS) -> DataFrame:

@@ -117,3 +117,7 @@ LOADED_COLUMNS = [
     "value",
     "year",
 ]
+
+_LOADED_TYPES = {"export_id": "bigint", "row_pos": "int", "row_index": "bigint", "value": "double", "year": "int"}
+#: The loaded table as stored, for reading it before it holds any file.
+LOADED_DDL = ", ".join(f"{c} {_LOADED_TYPES.get(c, 'string')}" for c in LOADED_COLUMNS) + ", fetched_at timestamp"

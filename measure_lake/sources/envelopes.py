@@ -19,14 +19,26 @@ from pyspark.sql import functions as F
 
 from measure_lake.schema import FIELDS, ROW_WIDTH, SKIPPED_CELLS
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-_ROWS_SCHEMA = "data array<array<string>>, _corrupt string"
-_LIST_SCHEMA = "data array<string>, _corrupt string"
-_ANY_SCHEMA = "data string, _corrupt string"
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
-def _parsed_ok(p: Column) -> Column:
-    return p.isNotNull() & p["_corrupt"].isNull()
+def _parse(docs: DataFrame, name: str, data_type: str, needed: Column) -> DataFrame:
+    """Add ``name``: the body's struct with ``data`` as ``data_type``, NULL unless it is one complete object.
+
+    Spark's reader ignores text after the first value, so the body is read as
+    the only element of a list that something follows.  The parse comes out of
+    an explode, which the optimizer doesn't repeat for every later use.
+    """
+    wrapped = F.concat(F.lit('{"b":['), F.col("body"), F.lit('],"end":1}'))
+    schema = f"b array<struct<data: {data_type}>>, end int, _corrupt string"
+    parsed = docs.select("*", F.explode(F.array(F.when(needed, F.from_json(wrapped, schema, _OPTIONS)))).alias("_p"))
+    whole = F.col("_p._corrupt").isNull() & (F.col("_p.end") == 1) & (F.size("_p.b") == 1)
+    return parsed.withColumn(name, F.when(whole, F.get("_p.b", F.lit(0)))).drop("_p")
 
 
 def classify_exports(docs: DataFrame) -> DataFrame:
@@ -38,41 +50,22 @@ def classify_exports(docs: DataFrame) -> DataFrame:
     exact text, JSON null becomes NULL, other cells keep their JSON text.
     A ``data`` element that is not itself a list becomes a NULL row.
     """
-    body = F.col("body")
-    strict = F.from_json(body, _ROWS_SCHEMA, _OPTIONS)
-    # Fallbacks, evaluated only for bodies the strict schema rejects.
-    as_list = F.from_json(body, _LIST_SCHEMA, _OPTIONS)
-    as_any = F.from_json(body, _ANY_SCHEMA, _OPTIONS)
-    trimmed = F.trim(body)
-    # Spark's reader ignores text after the first value; a complete object
-    # must also end where it closes.
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    strict_ok = _parsed_ok(strict)
-    list_ok = _parsed_ok(as_list)
-    any_ok = _parsed_ok(as_any)
-
+    parsed = _parse(docs, "_rows", "array<array<string>>", status_ok)
+    # Only for bodies that the schemas before reject.
+    parsed = _parse(parsed, "_list", "array<string>", status_ok & F.col("_rows").isNull())
+    parsed = _parse(parsed, "_any", "string", status_ok & F.col("_rows").isNull() & F.col("_list").isNull())
+    rows = F.coalesce("_rows.data", F.transform("_list.data", lambda e: F.from_json(e, "array<string>")))
     reason = (
         F.when(~status_ok, F.lit("status"))
-        .when(body.isNull() | ~whole_object, F.lit("parse"))
-        .when(strict_ok, F.when(strict["data"].isNull(), F.lit("no_data")))
-        .when(list_ok, F.when(as_list["data"].isNull(), F.lit("no_data")))
-        .when(any_ok, F.lit("no_data"))
-        .otherwise(F.lit("parse"))
-    )
-    rows = (
-        F.when(~status_ok | body.isNull() | ~whole_object, F.lit(None))
-        .when(strict_ok, strict["data"])
-        .when(
-            list_ok,
-            F.transform(as_list["data"], lambda e: F.from_json(e, "array<string>")),
-        )
+        .when(F.col("_rows").isNull() & F.col("_list").isNull() & F.col("_any").isNull(), F.lit("parse"))
+        .when(F.col("_rows.data").isNull() & F.col("_list.data").isNull(), F.lit("no_data"))
     )
     return (
-        docs.withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
-        .withColumn("rows", F.when(F.col("valid"), rows))
+        .withColumn("rows", rows)
+        .drop("_rows", "_list", "_any")
     )
 
 

@@ -82,10 +82,9 @@ class ExportLoad:
                 self.quarantine_root,
                 partition_by="batch_id",
             )
-            replaced = apply_exports(spark, batch, self.table_root)
+            apply_exports(spark, batch, self.table_root, lambda years: self._refresh_totals(spark, years))
         finally:
             batch.unpersist()
-        self._refresh_totals(spark, replaced)
         if self.refresh_reports:
             R.run_report_suite(spark, read_loaded(spark, self.table_root), self.reports_root)
 
