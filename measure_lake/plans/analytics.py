@@ -428,7 +428,7 @@ def county_clusters(
     scaled = VectorAssembler(inputCols=[f"{c}_z" for c in cols], outputCol="features").transform(filled.select("*", *standard))
     scaled = scaled.persist()
     iterations = 50
-    while (model := KMeans(k=k, seed=seed, maxIter=iterations, featuresCol="features").fit(scaled)).summary.numIter >= iterations:
+    while (model := KMeans(k=k, seed=seed, maxIter=iterations, solver="row", featuresCol="features").fit(scaled)).summary.numIter >= iterations:
         iterations *= 2
     out = model.transform(scaled)
     return out.select(
