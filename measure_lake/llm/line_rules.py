@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from measure_lake.llm.text import WORD_CHAR, let, line_key, lines, spread, words
+from measure_lake.llm.text import WORD_CHAR, let, line_key, lines, words
 
 WINDOW = 8
 
@@ -37,11 +37,22 @@ def _repeated_words(items: Column) -> Column:
     return F.when(F.size(items) > WINDOW, let(windows, of_keys)).otherwise(F.lit(0)).cast("long")
 
 
-def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts of words, characters, symbols and repetition for each row; a null text has none."""
+COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """All that the rules need of each text, in one pass: the COUNTS, and its lines by hash.
+
+    A null text has no words and no lines; a null host is a host of its own.
+    body stands for the document's content: its longest word. Copies of one
+    text, slightly changed ones too, nearly always agree on it, so a line that
+    only copies share isn't taken for a line that a host puts on many pages.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    split = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), words(text).alias("words"))
+    split = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"), text.alias("text"), words(text).alias("words"))
     full = F.filter(lines(F.col("text")), lambda x: x.rlike(WORD_CHAR))
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
+    keyed = F.transform(lines(F.col("text")), lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
     return split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -49,31 +60,16 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.char_length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(full, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
+        "host",
+        F.xxhash64(longest).alias("body"),
+        keyed.alias("lines"),
     )
 
 
-def _keyed_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """One row for each line with a word: host, line hash, document, position, characters.
-
-    body stands for the document's content: its longest word. Copies of one
-    text, slightly changed ones too, nearly always agree on it, so a line that
-    only copies share isn't taken for a line that a host puts on many pages.
-    """
-    text = F.col(text_col)
-    longest = F.array_max(F.transform(words(text), lambda w: F.struct(F.length(w), w)))
-    each = F.transform(lines(text), lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
-    return (
-        docs.where(text.isNotNull())
-        .select(F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.col(id_col).alias("doc_id"), F.xxhash64(longest).alias("body"), each.alias("lines"))
-        .select("host", "doc_id", "body", F.posexplode("lines").alias("at", "line"))
-        .where("line.full")
-        .select("host", "doc_id", "body", "at", "line.key", "line.chars")
-    )
-
-
-def frequent_lines(docs: DataFrame, max_documents: int = 100, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+def frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
     """The lines (doc_id, at, chars) found in more than max_documents distinct documents of their host."""
-    keyed = _keyed_lines(docs, id_col, text_col, host_col)
+    each = facts.select("host", "doc_id", "body", F.posexplode("lines").alias("at", "line")).where("line.full")
+    keyed = each.select("host", "doc_id", "body", "at", "line.key", "line.chars")
     above = keyed.groupBy("host", "key").agg(F.count_distinct("body").alias("n")).where(F.col("n") > max_documents).select("host", "key")
     return keyed.join(above, ["host", "key"], "left_semi").select("doc_id", "at", "chars").distinct()
 
@@ -94,12 +90,12 @@ def judge_documents(
     frequent_at: positions of those lines. A null or empty text fails; rows
     that share an id share the lines taken out; a null host is a host of its own.
     """
-    docs = spread(docs.select(id_col, text_col, host_col), id_col)
-    gone = frequent_lines(docs, max_documents, id_col, text_col, host_col).groupBy("doc_id").agg(F.sum("chars").alias("gone_chars"), F.collect_set("at").alias("frequent_at")).withColumnRenamed("doc_id", "gone_id")
-    counts = text_counts(docs, id_col, text_col)
+    facts = text_facts(docs, id_col, text_col, host_col).checkpoint()
+    gone = frequent_lines(facts, max_documents).groupBy("doc_id").agg(F.sum("chars").alias("gone_chars"), F.collect_set("at").alias("frequent_at")).withColumnRenamed("doc_id", "gone_id")
+    counts = facts.select(COUNTS)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("word_chars") * (1 - min_left) >= F.coalesce("gone_chars", F.lit(0))
-    return counts.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select(*counts.columns, failed.alias("base_failed"), (~failed & left).alias("kept"), "frequent_at")
+    return counts.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select(*COUNTS, failed.alias("base_failed"), (~failed & left).alias("kept"), "frequent_at")
 
 
 def drop_positions(text: Column, positions: Column) -> Column:
