@@ -8,6 +8,7 @@ depends on the word alone.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass, field
 from itertools import chain
@@ -40,10 +41,10 @@ class AttentionModel:
     def word(self, pieces: list[int]) -> tuple[int, float]:
         """The class of a word's first subword, and the natural log of the probability of the rest."""
         kind = self.starts.get(pieces[0], OTHER)
-        log = -np.log(self.vocabulary) if kind == OTHER else 0.0
+        log, level = -math.log(self.vocabulary) if kind == OTHER else 0.0, 0.5 * self.pairs[-2, -2]
         for a, b in zip(pieces, [*pieces[1:], -1], strict=True):  # -1: the word ends
-            log += np.log((self.pairs.get((a, b), 0) + 0.5 * self.common(b)) / (self.before.get(a, 0) + 0.5 * self.pairs[-2, -2]))
-        return kind, float(log)
+            log += math.log((self.pairs.get((a, b), 0) + 0.5 * self.common(b)) / (self.before.get(a, 0) + level))
+        return kind, log
 
     def common(self, piece: int) -> float:
         """A subword's count inside words, plus an equal share for all; these add up to pairs[-2, -2]."""
@@ -106,9 +107,11 @@ def train_model(words: list[list[list[int]]], vocabulary: int, classes: int = 20
     weights = {k: rng.normal(scale=0.3, size=s).astype(np.float32) for k, s in shape.items()}
     texts = [np.array([BEGIN, *[starts.get(w[0], OTHER) for w in t], END]) for t in words]
     flat = np.concatenate([*texts, np.zeros(WINDOW + 1, dtype=np.int64)]).astype(np.int64)
-    counts = np.bincount(flat, minlength=classes) + 0.1
+    counts = np.bincount(flat, minlength=classes)
+    usual = np.log(np.maximum(counts, 1) / max(1, counts.sum() - counts[BEGIN])).astype(np.float32)
+    counts = counts + 0.1
     weights["words"] += np.log(counts / counts.sum()).astype(np.float32)
-    model = AttentionModel(starts, weights, dict(pairs), dict(before), vocabulary, np.log(counts / (counts.sum() - counts[BEGIN])).astype(np.float32))
+    model = AttentionModel(starts, weights, dict(pairs), dict(before), vocabulary, usual)
     means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         at = rng.integers(0, max(1, len(flat) - WINDOW - 1), size=192)[:, None] + np.arange(WINDOW)

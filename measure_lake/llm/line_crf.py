@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.samples import labelled_texts
-from measure_lake.llm.text import spread
 
 KINDS = [string.ascii_uppercase.encode(), string.ascii_lowercase.encode(), string.digits.encode(), b"#*$%&|<>@^~_=+\\{}[]", b".,;:!?'\"()-", b" \t"]
 WIDTH = len(KINDS) + 5
@@ -131,4 +130,4 @@ def score_documents(docs: DataFrame, field: LineField, id_col: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(field.score(part["text"].to_pylist()))], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return spread(rows, "doc_id").mapInArrow(run, "doc_id long, score double")
+    return rows.mapInArrow(run, "doc_id long, score double")

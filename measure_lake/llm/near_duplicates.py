@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.links import link_buckets, shared_buckets
-from measure_lake.llm.text import lower_words, spread
+from measure_lake.llm.text import lower_words
 
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 4
@@ -109,7 +109,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with nothing; rows that share an id share a group.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = spread(rows, "doc_id").mapInArrow(_sketch, "doc_id long, n_shingles long, print binary, signature array<int>").checkpoint()
+    sketches = rows.mapInArrow(_sketch, "doc_id long, n_shingles long, print binary, signature array<int>").checkpoint()
     # Documents with equal shingle sets stand or fall together: the smallest id stands for all.
     usable = sketches.where("print is not null and doc_id is not null")
     same = usable.groupBy("print").agg(F.min("doc_id").alias("first_id"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from measure_lake.llm.text import spread
 
 MARK = "▁"
 #: A run of spaces or marks and what follows it.
@@ -127,6 +126,7 @@ class WordEncoder:
         self.by_word = self.tokenizer.pre_tokenizer is not None and model["add_prefix"] and not (model["squeeze"] or model["charsmap"])
         self.words = Tokenizer(self.tokenizer.model)
         self.words.pre_tokenizer = pre_tokenizers.Split(MARK, "merged_with_next")
+        self.single = Tokenizer(self.tokenizer.model)
         self.starts = np.array([p.startswith(MARK) for p, _, _ in model["pieces"]])
         self.bytes = [bytes([int(p[1:-1], 16)]) if kind == BYTE else p.replace(MARK, " ").encode() for p, _, kind in model["pieces"]]
         self.remember, self.ids, self.odd = remember, {}, set()
@@ -144,10 +144,16 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if self.by_word and w[0] == " " and w[1:2] not in ("", " ", MARK)]
         rest = list(set(words).difference(plain))
-        ids = self._encode_words(plain) + [array("i", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast([w[1:] for w in rest], add_special_tokens=False)]
+        encode, texts = (self.single, [w.replace(" ", MARK) for w in rest]) if self.by_word else (self.tokenizer, [w[1:] for w in rest])
+        ids = self._encode_words(plain) + [array("i", x.ids).tobytes() for x in encode.encode_batch_fast(texts, add_special_tokens=False)]
         words = plain + rest
         self.ids |= zip(words, ids, strict=True)
-        other = self.other.encode([w[1:] for w in words], num_threads=1)
+        other = self.other.encode([w[1:] for w in plain], num_threads=1)
+        if self.by_word:  # after another word, as a text's own end may be spaces only
+            first = len(self.other.encode("."))
+            other += [i[first:] for i in self.other.encode([f".{w}" for w in rest], num_threads=1)]
+        else:
+            other += self.other.encode(texts, num_threads=1)
         self.odd |= {w for w, i, j in zip(words, ids, other, strict=True) if i != array("i", j).tobytes() or b"".join(map(self.bytes.__getitem__, j)) != w.encode()}
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray | None, bool | None]]:
@@ -187,7 +193,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.list_(pa.int32())), sizes, pa.array([e for _, e in found], pa.bool_())], ["doc_id", "ids", "n_ids", "exact"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return spread(rows, "doc_id").mapInArrow(run, "doc_id long, ids array<int>, n_ids long, exact boolean")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, n_ids long, exact boolean")
 
 
 def decode_ids(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:

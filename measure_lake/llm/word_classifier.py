@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.line_crf import WIDTH, describe_line
-from measure_lake.llm.text import spread
 
 #: Lower-cases A-Z and turns ASCII punctuation and control characters into spaces.
 FOLD = bytes(ord(chr(i).lower()) if chr(i) in string.ascii_uppercase else 32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
@@ -125,4 +124,4 @@ def score_documents(docs: DataFrame, model: WordClassifier, id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(list(scores), pa.list_(pa.float64()))], ["doc_id", "scores"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return spread(rows, "doc_id").mapInArrow(run, "doc_id long, scores array<double>")
+    return rows.mapInArrow(run, "doc_id long, scores array<double>")
