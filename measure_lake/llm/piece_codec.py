@@ -90,7 +90,7 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     pieces = model["pieces"]
     unknown = next(i for i, p in enumerate(pieces) if p[2] == UNKNOWN)
     if model["kind"] == BPE:
-        core = models.BPE({p: i for i, (p, _, _) in enumerate(pieces)}, _merges(pieces), unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=model["byte_fallback"], cache_capacity=200_000)
+        core = models.BPE({p: i for i, (p, _, _) in enumerate(pieces)}, _merges(pieces), unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=model["byte_fallback"])
     elif model["kind"] == UNIGRAM:
         core = models.Unigram([(p, s) for p, s, _ in pieces], unk_id=unknown, byte_fallback=model["byte_fallback"])
     else:
@@ -119,7 +119,7 @@ class WordEncoder:
     changes more than spaces are run on whole texts instead.
     """
 
-    def __init__(self, data: bytes, remember: int = 500_000) -> None:
+    def __init__(self, data: bytes, remember: int = 200_000) -> None:
         model = read_model(data)
         self.tokenizer = build_tokenizer(data)
         self.other = SentencePieceProcessor(model_proto=data)
