@@ -29,7 +29,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def domain_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents so that toxic and poor text get small shares; clean documents all stay."""
+    """Draws documents so that toxic and poor text get small shares; the mix has room for all clean documents."""
     scores = jobs.domain_scores(docs, spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return domain_mix.draw_documents(docs, domain_mix.mix_domains(docs, scores, [0.9, 0.05, 0.05], room=1.1))
 
