@@ -51,21 +51,27 @@ def link_buckets(
 
     shared: what shared_buckets returns. check: keeps, of candidate pairs
     (a, b), those that are links. may_link: a cheap condition on the facts
-    (id, fact) of two items that every link meets.
+    (id, fact) of two items that links meet; facts and may_link go together.
     """
-    near_first = check(shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()).checkpoint()
+    to_first = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    if facts is not None:
+        a_facts, b_facts = (facts.select(F.col("id").alias(name), F.col("fact").alias(f"{name}_fact")) for name in "ab")
+        to_first = to_first.join(a_facts, "a").join(b_facts, "b").where(may_link(F.col("a_fact"), F.col("b_fact"))).select("a", "b")
+    near_first = check(to_first).checkpoint()
     found = connected_components(near_first)
 
     placed = shared.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1").select("key", "main")
     mixed = placed.join(main, "key")
-    mixed = mixed.withColumn("fact", F.lit(None)) if facts is None else mixed.join(facts, "id")
-    outside = mixed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("fact").alias("a_fact"), "main")
-    inside = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("fact").alias("b_fact"))
+    keys = mixed.groupBy("id").agg(F.collect_list("key").alias("keys"))
+    mixed = mixed.select("*", F.lit(None).alias("fact"), F.lit(None).alias("keys")) if facts is None else mixed.join(facts.join(keys, "id"), "id")
+    outside = mixed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("a_component"), F.col("fact").alias("a_fact"), F.col("keys").alias("a_keys"), "main")
+    inside = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("b_component"), F.col("fact").alias("b_fact"), F.col("keys").alias("b_keys"))
     apart = (F.col("a_component") != F.col("b_component")) & ((F.col("b_component") == F.col("main")) | (F.col("a") < F.col("b")))
-    if may_link is not None:
-        apart &= may_link(F.col("a_fact"), F.col("b_fact"))
+    if facts is not None:
+        # A pair that shares several buckets is made in one of them.
+        apart &= may_link(F.col("a_fact"), F.col("b_fact")) & (F.array_min(F.array_intersect("a_keys", "b_keys")) == outside["key"])
     rest = outside.join(inside, (outside["key"] == inside["key"]) & apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     across = check(rest.join(near_first, ["a", "b"], "left_anti"))
     return connected_components(near_first.unionByName(across))

@@ -6,7 +6,12 @@ and hardly ever in more than 23. The signature is split into 12 chunks of 4
 values: by the pigeonhole principle, signatures that differ in 23 values or
 fewer agree on all values but one in some chunk. Each chunk therefore gives
 four keys, one for each value that may be wrong, and all pairs under the
-distance threshold meet at a key. Links are confirmed on the full shingle sets.
+distance threshold meet at a key.
+
+Of documents that meet at a key, a longer sketch tells apart those that are only
+somewhat alike: 1,024 further MinHash values of one bit each, of which a pair at 0.75 has
+128 wrong on average and more than 173 about once in 100,000 times. Links are
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,12 +32,15 @@ from measure_lake.llm.text import lower_words
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 4
 VALUES = CHUNKS * CHUNK
-MAX_DISTANCE = 2 * CHUNKS - 1
+SKETCH, MAX_SKETCH_DISTANCE = 1024, 173
+PARTS = [f"p{k}" for k in range(SKETCH // 64)]
 
 _rng = np.random.default_rng(20240229)
 _PLACE = _rng.integers(1 << 62, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TIMES = _rng.integers(1 << 62, size=(VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLUS = _rng.integers(1 << 63, size=(VALUES, 1), dtype=np.uint64)
+_SKETCH_TIMES = _rng.integers(1 << 31, size=(SKETCH, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SKETCH_PLUS = _rng.integers(1 << 32, size=(SKETCH, 1), dtype=np.uint32)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -53,17 +61,37 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return ((low ^ (low >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int32)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """1,024 MinHash values, cut to one bit, 64 of them to an integer."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = np.full(SKETCH, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for at in range(0, len(short), 512):
+        low = np.minimum(low, (short[at : at + 512] * _SKETCH_TIMES + _SKETCH_PLUS).min(axis=1))
+    return np.packbits(low * np.uint32(0x9E3779B1) >> np.uint32(31)).view(np.int64)
+
+
+def _print(shingles: np.ndarray) -> bytes | None:
+    return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, prints, signed = [], [], []
         for text in batch["text"]:
             shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
-            prints.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+            prints.append(_print(shingles))
             signed.append(signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signed, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "print", "signature"])
 
 
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingle_set(text.as_py()) for text in batch["text"]]
+        parts = np.array([long_sketch(s) for s in sets], dtype=np.int64).reshape(-1, len(PARTS))
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["text"], pa.array(map(_print, sets), pa.binary()), *map(pa.array, parts.T)], ["id", "text", "print", *PARTS])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the pairs with 100 * intersection >= 75 * union."""
     known = lru_cache(maxsize=64)(shingle_set)
@@ -82,22 +110,12 @@ def chunk_keys(values: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), *[F.get(values, F.lit(i)) for i in places]) for n, (_, places) in enumerate(kept)])
 
 
-def _packed(values: Column) -> Column:
-    """The last 4 bits of each value, 16 values to an integer."""
-    part = lambda k: F.aggregate(F.slice(values, 16 * k + 1, 16), F.lit(0).cast("long"), lambda a, x: F.shiftleft(a, 4).bitwiseOR(x.bitwiseAND(15).cast("long")))
-    return F.struct(*[part(k).alias(f"p{k}") for k in range(VALUES // 16)])
-
-
 def _may_link(a: Column, b: Column) -> Column:
-    """Sizes near enough, and no more than the allowed distance even on 4 bits of each value."""
-
-    def wrong(k: int) -> Column:
-        x = a[f"p{k}"].bitwiseXOR(b[f"p{k}"])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    """Sizes near enough, and no more than the allowed distance between the long sketches."""
 
     sizes = 100 * F.least(a["n"], b["n"]) >= 75 * F.greatest(a["n"], b["n"])
-    return sizes & (sum((wrong(k) for k in range(1, VALUES // 16)), wrong(0)) <= MAX_DISTANCE)
+    wrong = [F.bit_count(a[part].bitwiseXOR(b[part])) for part in PARTS]
+    return sizes & (sum(wrong[1:], wrong[0]) <= MAX_SKETCH_DISTANCE)
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,26 +127,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with nothing; rows that share an id share a group.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = rows.mapInArrow(_sketch, "doc_id long, n_shingles long, print binary, signature array<int>").checkpoint()
+    sketches = rows.mapInArrow(_sign, "doc_id long, n_shingles long, print binary, signature array<int>").checkpoint()
     # Documents with equal shingle sets stand or fall together: the smallest id stands for all.
     usable = sketches.where("print is not null and doc_id is not null")
     same = usable.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    firsts = usable.join(same, "print").where("doc_id = first_id").select(F.col("doc_id").alias("id"), "n_shingles", "signature").dropDuplicates(["id"])
+    firsts = usable.join(same, "print").where("doc_id = first_id").select(F.col("doc_id").alias("id"), "print", "n_shingles", "signature").dropDuplicates(["id"])
     buckets = firsts.select("id", F.explode(chunk_keys(F.col("signature"))).alias("key")).select("key", "id")
     shared = shared_buckets(buckets)
-    texts = rows.join(shared.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "text").checkpoint()
-
-    def side(name: str, frame: DataFrame) -> DataFrame:
-        return frame.select(*[F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in frame.columns])
+    texts = rows.join(shared.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
+    texts = texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}").checkpoint()
 
     def check(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(side("a", firsts), "a").join(side("b", firsts), "b")
-        wrong = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x != y), lambda x: x))
-        sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= 75 * F.greatest("a_n_shingles", "b_n_shingles")
-        near = both.where(sizes & (wrong <= MAX_DISTANCE)).select("a", "b")
-        return near.join(side("b", texts), "b").join(side("a", texts), "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long").distinct()
+        a, b = (texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text")) for name in "ab")
+        return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long").distinct()
 
-    facts = firsts.select("id", F.struct(F.col("n_shingles").alias("n"), _packed(F.col("signature")).alias("p")).alias("f")).select("id", F.struct("f.n", "f.p.*").alias("fact"))
+    facts = texts.drop("text").join(firsts.select("id", "print", F.col("n_shingles").alias("n")), ["id", "print"]).dropDuplicates(["id"]).select("id", F.struct("n", *PARTS).alias("fact"))
     groups = link_buckets(shared, check, facts, _may_link)
     # A group's smallest id is among its first documents, so it holds for their copies too.
     member = usable.select("doc_id", "print").join(same, "print").join(groups, F.col("first_id") == F.col("id"), "left")
