@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
         edges = small.unionByName(low.select("u", F.col("low").alias("v"))).distinct().checkpoint()
@@ -72,6 +72,13 @@ def link_buckets(
     if facts is not None:
         # A pair that shares several buckets is made in one of them.
         apart &= may_link(F.col("a_fact"), F.col("b_fact")) & (F.array_min(F.array_intersect("a_keys", "b_keys")) == outside["key"])
-    rest = outside.join(inside, (outside["key"] == inside["key"]) & apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = check(rest.join(near_first, ["a", "b"], "left_anti"))
-    return connected_components(near_first.unionByName(across))
+    rest = outside.join(inside, (outside["key"] == inside["key"]) & apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = check(rest.distinct() if facts is None else rest)
+
+    # Links between components join whole components, so only these few are followed again.
+    a_found, b_found = (found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component")) for name in "ab")
+    across = across.join(a_found, "a", "left").join(b_found, "b", "left").select("a", "b", F.coalesce("a_component", "a").alias("a_component"), F.coalesce("b_component", "b").alias("b_component")).checkpoint()
+    joined = connected_components(across.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    ends = [across.select(F.col(name).alias("id"), F.col(f"{name}_component").alias("component")) for name in "ab"]
+    members = found.unionByName(ends[0]).unionByName(ends[1]).distinct()
+    return members.join(joined, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))

@@ -112,7 +112,6 @@ def chunk_keys(values: Column) -> Column:
 
 def _may_link(a: Column, b: Column) -> Column:
     """Sizes near enough, and no more than the allowed distance between the long sketches."""
-
     sizes = 100 * F.least(a["n"], b["n"]) >= 75 * F.greatest(a["n"], b["n"])
     wrong = [F.bit_count(a[part].bitwiseXOR(b[part])) for part in PARTS]
     return sizes & (sum(wrong[1:], wrong[0]) <= MAX_SKETCH_DISTANCE)
@@ -139,7 +138,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text")) for name in "ab")
-        return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long").distinct()
+        return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long")
 
     facts = texts.drop("text").join(firsts.select("id", "print", F.col("n_shingles").alias("n")), ["id", "print"]).dropDuplicates(["id"]).select("id", F.struct("n", *PARTS).alias("fact"))
     groups = link_buckets(shared, check, facts, _may_link)
