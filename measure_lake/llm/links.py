@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from measure_lake.llm.tidy import checkpointed, run_tidily
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in links (a, b); component is the smallest id that can be reached.
@@ -22,23 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest id around it, until nothing changes. Every step ends in a
     checkpoint, so lost executors cost no more than one step.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = checkpointed(edges)
     state = None
-    while (now := edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("decimal(20,0)"))).first()) != state:
+    while (now := run_tidily(edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("decimal(20,0)"))), lambda d: d.first())) != state:
         state = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
-        edges = small.unionByName(low.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+        edges = checkpointed(small.unionByName(low.select("u", F.col("low").alias("v"))).distinct())
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows (key, id) of buckets that hold several ids, with the first id of each."""
     several = buckets.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").select("key", "first")
-    return buckets.join(several, "key").checkpoint()
+    return checkpointed(buckets.join(several, "key"))
 
 
 def link_buckets(
@@ -57,7 +60,7 @@ def link_buckets(
     if facts is not None:
         a_facts, b_facts = (facts.select(F.col("id").alias(name), F.col("fact").alias(f"{name}_fact")) for name in "ab")
         to_first = to_first.join(a_facts, "a").join(b_facts, "b").where(may_link(F.col("a_fact"), F.col("b_fact"))).select("a", "b")
-    near_first = check(to_first).checkpoint()
+    near_first = checkpointed(check(to_first))
     found = connected_components(near_first)
 
     placed = shared.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
@@ -77,7 +80,8 @@ def link_buckets(
 
     # Links between components join whole components, so only these few are followed again.
     a_found, b_found = (found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component")) for name in "ab")
-    across = across.join(a_found, "a", "left").join(b_found, "b", "left").select("a", "b", F.coalesce("a_component", "a").alias("a_component"), F.coalesce("b_component", "b").alias("b_component")).checkpoint()
+    across = across.join(a_found, "a", "left").join(b_found, "b", "left").select("a", "b", F.coalesce("a_component", "a").alias("a_component"), F.coalesce("b_component", "b").alias("b_component"))
+    across = checkpointed(across)
     joined = connected_components(across.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))).select(F.col("id").alias("component"), F.col("component").alias("joined"))
     ends = [across.select(F.col(name).alias("id"), F.col(f"{name}_component").alias("component")) for name in "ab"]
     members = found.unionByName(ends[0]).unionByName(ends[1]).distinct()

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from measure_lake.llm.links import link_buckets, shared_buckets
 from measure_lake.llm.text import lower_words
+from measure_lake.llm.tidy import checkpointed
 
 SHINGLE = 5
 CHUNKS, CHUNK = 12, 4
@@ -126,7 +127,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with nothing; rows that share an id share a group.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = rows.mapInArrow(_sign, "doc_id long, n_shingles long, print binary, signature array<int>").checkpoint()
+    sketches = checkpointed(rows.mapInArrow(_sign, "doc_id long, n_shingles long, print binary, signature array<int>"))
     # Documents with equal shingle sets stand or fall together: the smallest id stands for all.
     usable = sketches.where("print is not null and doc_id is not null")
     same = usable.groupBy("print").agg(F.min("doc_id").alias("first_id"))
@@ -134,7 +135,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = firsts.select("id", F.explode(chunk_keys(F.col("signature"))).alias("key")).select("key", "id")
     shared = shared_buckets(buckets)
     texts = rows.join(shared.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
-    texts = texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}").checkpoint()
+    texts = checkpointed(texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}"))
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text")) for name in "ab")
