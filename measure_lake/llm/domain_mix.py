@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.text import words
+from measure_lake.llm.tidy import checkpointed
 
 
 def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-3, max_rounds: int = 100) -> Callable[[Column], Column]:
@@ -63,7 +64,8 @@ def mix_domains(
     and take the rate of their scores; rows that share an id share a rate.
     """
     sizes = docs.select(F.col(id_col).alias("doc_id"), F.size(words(F.coalesce(F.col(text_col), F.lit("")))).cast("long").alias("tokens"))
-    members = sizes.join(scores.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "tokens", "scores").checkpoint()
+    joined = sizes.join(scores.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "tokens", "scores")
+    members = checkpointed(joined)
     first = members.agg(F.coalesce(F.sum(F.col("tokens") * F.col("scores")[0]), F.lit(0.0))).first()[0]
     rate = fit_rates(members, [room * first * s / shares[0] for s in shares])
     return members.withColumn("rate", rate(F.col("scores")))

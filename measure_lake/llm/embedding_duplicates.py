@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.links import link_buckets, shared_buckets
+from measure_lake.llm.tidy import checkpointed
 
 MIN_COSINE = 0.9
 TABLES, PROBES, SCALE = 12, 6, 0.55
@@ -113,14 +114,14 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
     # Equal vectors have equal links: the smallest id stands for all.
-    firsts = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies").checkpoint()
+    firsts = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"))
     buckets = firsts.select("id", "vector").mapInArrow(_hash_cells, "key long, id long").distinct()
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (firsts.select(F.col("id").alias(s), F.col("vector").alias(f"{s}_vector")) for s in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "a_vector", "b_vector").mapInArrow(_confirm, "a long, b long")
 
-    groups = link_buckets(shared_buckets(buckets), check).checkpoint()
+    groups = checkpointed(link_buckets(shared_buckets(buckets), check))
     # Within a group all links are counted, block by block; only counts leave a task.
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").join(firsts, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
