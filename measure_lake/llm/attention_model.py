@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 
 WINDOW, STRIDE = 32, 16
 BEGIN, END, OTHER = 0, 1, 2
+#: Weight of a subword's own count against the equal share.
+SMOOTH = 1e-4
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
@@ -27,37 +30,59 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@dataclass
+class WordEnds:
+    """Probabilities of the subwords after a word's first one, by smoothed counts of a subword after another.
+
+    A pair (a, b) has the key a * (vocabulary + 1) + b + 1; b is -1 where the word ends.
+    """
+
+    keys: np.ndarray  # sorted
+    counts: np.ndarray
+    before: np.ndarray  # by a: how often it comes, plus the weight of the smoothing
+    usual: np.ndarray  # by b + 1: its smoothed share
+
+    @classmethod
+    def count(cls, words: Iterable[list[int]], vocabulary: int) -> WordEnds:
+        pairs = Counter(chain.from_iterable(zip(w, [*w[1:], -1], strict=True) for w in words))
+        a, b, n = np.array([(a, b, n) for (a, b), n in sorted(pairs.items())], dtype=np.int64).reshape(-1, 3).T
+        usual = np.bincount(b + 1, n, vocabulary + 1) * SMOOTH + 1 / (vocabulary + 1)
+        return cls(a * (vocabulary + 1) + b + 1, n, np.bincount(a, n, vocabulary) + 0.5 * (n.sum() * SMOOTH + 1), 0.5 * usual)
+
+    def log_probabilities(self, words: list[list[int]]) -> np.ndarray:
+        """Natural log of the probability of all subwords of each word but its first."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        a = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=sizes.sum())
+        b = np.append(a[1:], 0) + 1
+        b[np.cumsum(sizes) - 1] = 0
+        keys = a * len(self.usual) + b
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        counts = np.where(self.keys[at] == keys, self.counts[at], 0) if len(self.keys) else 0
+        return np.add.reduceat(np.log((counts + self.usual[b]) / self.before[a]), np.cumsum(sizes) - sizes)
+
+
 @dataclass
 class AttentionModel:
-    """starts: first subword -> class; weights by name; pairs: counts of a subword after another in a word."""
+    """starts: class of each subword as a word's first; weights by name; ends: the other subwords of words."""
 
-    starts: dict[int, int]
+    starts: np.ndarray
     weights: dict[str, np.ndarray]
-    pairs: dict[tuple[int, int], int]
-    before: dict[int, int] = field(default_factory=dict)
-    vocabulary: int = 32_000
-    usual: np.ndarray | None = None  # natural log of each class's share of the training words
-
-    def word(self, pieces: list[int]) -> tuple[int, float]:
-        """The class of a word's first subword, and the natural log of the probability of the rest."""
-        kind = self.starts.get(pieces[0], OTHER)
-        log, level = -math.log(self.vocabulary) if kind == OTHER else 0.0, 0.5 * self.pairs[-2, -2]
-        for a, b in zip(pieces, [*pieces[1:], -1], strict=True):  # -1: the word ends
-            log += math.log((self.pairs.get((a, b), 0) + 0.5 * self.common(b)) / (self.before.get(a, 0) + level))
-        return kind, log
-
-    def common(self, piece: int) -> float:
-        """A subword's count inside words, plus an equal share for all; these add up to pairs[-2, -2]."""
-        return self.pairs.get((-2, piece), 0) * SMOOTH + 1 / (self.vocabulary + 1)
-
-    def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """Batched masked attention over (windows, WINDOW) classes."""
+    ends: WordEnds
+    usual: np.ndarray  # natural log of each class's share of the training words
+
+    def read_words(self, words: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the class of its first subword and the natural log of the probability of the rest."""
+        kinds = self.starts[np.fromiter((w[0] for w in words), dtype=np.int64, count=len(words))]
+        return kinds, self.ends.log_probabilities(words) - np.where(kinds == OTHER, math.log(len(self.starts)), 0.0)
+
+    def forward(self, inputs: np.ndarray, since: int = 0) -> dict[str, np.ndarray]:
+        """Batched masked attention over (windows, WINDOW) classes, for the places from since on."""
         w = self.weights
         x = w["embed"][inputs] + w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        a = _softmax(q @ k.transpose(0, 2, 1) + MASK)
+        q, k, v = x[:, since:] @ w["query"], x @ w["key"], x @ w["value"]
+        a = _softmax(q @ k.transpose(0, 2, 1) + MASK[since:])
         c = a @ v
-        h = x + c @ w["out"]
+        h = x[:, since:] + c @ w["out"]
         return {"x": x, "q": q, "k": k, "v": v, "a": a, "c": c, "h": h, "mix": _softmax(h @ w["topic"])}
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -75,43 +100,33 @@ class AttentionModel:
         begin, left = first[text] + STRIDE * step, sizes[text] - STRIDE * step
         out = np.empty(int(sizes.sum()), dtype=np.float32)
         target = np.cumsum(sizes)[text] - sizes[text] + STRIDE * step
-        place = np.arange(WINDOW)
-        share = _softmax(self.weights["words"].copy()).T  # (classes, topics)
-        for at in range(0, len(text), 1024):
-            part = slice(at, at + 1024)
-            spots = begin[part, None] + place
-            new = (place < left[part, None]) & ((place >= WINDOW - STRIDE) | (step[part, None] == 0))
-            spots = np.minimum(spots, len(flat) - 2)
-            mix = self.forward(flat[spots])["mix"][new]
-            out[(target[part, None] + place)[new]] = np.log((mix * share[flat[spots + 1][new]]).sum(axis=1) + 1e-30)
+        share = np.ascontiguousarray(_softmax(self.weights["words"].copy()).T)  # (classes, topics)
+        for since, windows in ((0, np.flatnonzero(step == 0)), (WINDOW - STRIDE, np.flatnonzero(step))):
+            for at in range(0, len(windows), 512):
+                part = windows[at : at + 512, None]
+                spots = np.minimum(begin[part] + np.arange(WINDOW), len(flat) - 2)
+                new = np.arange(since, WINDOW) < left[part]
+                mix = self.forward(flat[spots], since)["mix"][new]
+                chance = np.einsum("ij,ij->i", mix, share[flat[spots[:, since:] + 1][new]])
+                out[(target[part] + np.arange(since, WINDOW))[new]] = np.log(chance + 1e-30)
         return out
 
 
-#: Weight of a subword's own count against the equal share.
-SMOOTH = 1e-4
-
-
 def train_model(words: list[list[list[int]]], vocabulary: int, classes: int = 2048, width: int = 16, topics: int = 32, steps: int = 400, seed: int = 3) -> AttentionModel:
     """Fits a model on texts given as words of subword ids, by gradient steps on random windows."""
     rng = np.random.default_rng(seed)
     common = Counter(w[0] for t in words for w in t).most_common(classes - 3)
-    starts = {p: i + 3 for i, (p, _) in enumerate(common)}
-    pairs = Counter(chain.from_iterable(zip(w, [*w[1:], -1], strict=True) for t in words for w in t))
-    before = Counter()
-    for (a, b), n in list(pairs.items()):
-        before[a] += n
-        pairs[-2, b] += n
-    total = sum(before.values())
-    pairs[-2, -2] = total * SMOOTH + 1
+    starts = np.full(vocabulary, OTHER)
+    starts[[p for p, _ in common]] = np.arange(len(common)) + 3
     shape = {"embed": (classes, width), "place": (WINDOW, width), "query": (width, width), "key": (width, width), "value": (width, width), "out": (width, width), "topic": (width, topics), "words": (topics, classes)}
     weights = {k: rng.normal(scale=0.3, size=s).astype(np.float32) for k, s in shape.items()}
-    texts = [np.array([BEGIN, *[starts.get(w[0], OTHER) for w in t], END]) for t in words]
+    texts = [np.array([BEGIN, *[starts[w[0]] for w in t], END]) for t in words]
     flat = np.concatenate([*texts, np.zeros(WINDOW + 1, dtype=np.int64)]).astype(np.int64)
     counts = np.bincount(flat, minlength=classes)
     usual = np.log(np.maximum(counts, 1) / max(1, counts.sum() - counts[BEGIN])).astype(np.float32)
     counts = counts + 0.1
     weights["words"] += np.log(counts / counts.sum()).astype(np.float32)
-    model = AttentionModel(starts, weights, dict(pairs), dict(before), vocabulary, usual)
+    model = AttentionModel(starts, weights, WordEnds.count(chain.from_iterable(words), vocabulary), usual)
     means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         at = rng.integers(0, max(1, len(flat) - WINDOW - 1), size=192)[:, None] + np.arange(WINDOW)
