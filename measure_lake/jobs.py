@@ -10,6 +10,8 @@ report parameters with their defaults.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -421,7 +423,7 @@ def stored_vs_export_reconcile(spark: SparkSession, tables_dir: str) -> DataFram
 # The default caller query of ``catalog_sql``: yearly row counts and totals
 # of one measure, with the measure and first year as bound parameters.
 CATALOG_SQL_TEXT = (
-    "SELECT year, count(*) AS rows, sum(try_cast(trim(value) AS DOUBLE)) AS total_value "
+    "SELECT year, count(*) AS rows, sum(value) AS total_value "
     "FROM IDENTIFIER(:table) WHERE measure_name = :measure AND year >= :from_year "
     "GROUP BY year"
 )
@@ -433,16 +435,26 @@ def catalog_sql(
     text: str = CATALOG_SQL_TEXT,
     args: dict | None = None,
     database: str = "measurements",
+    store_at: str | None = None,
 ) -> DataFrame:
-    """Register the stored rows in the catalog and run a caller's parameterised SQL on them."""
+    """Run a caller's parameterised SQL on the stored rows; write the result to ``store_at`` if given.
+
+    ``:stored`` names the registered table of all rows as text, ``:table`` a
+    view of its usable rows with numeric values.  Each folder has its own two.
+    """
     location = f"{tables_dir.rstrip('/')}/stored_rows.parquet"
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
-    name = f"{database}.stored_rows"
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet")
-    bound = {"table": name, "measure": OZONE_DAYS, "from_year": DEFAULT_FROM_YEAR}
-    bound.update(args or {})
-    return C.run_sql(spark, text, bound)
+    suffix = hashlib.blake2b(location.encode(), digest_size=8).hexdigest()
+    stored, usable = f"{database}.stored_rows_{suffix}", f"usable_rows_{suffix}"
+    if not spark.catalog.tableExists(stored):
+        spark.catalog.createTable(stored, path=location, source="parquet")
+    R.typed_measurements(spark.table(stored)).createOrReplaceTempView(usable)
+    bound = {"table": usable, "stored": stored, "measure": OZONE_DAYS, "from_year": DEFAULT_FROM_YEAR}
+    result = C.run_sql(spark, text, bound | (args or {}))
+    if store_at is None:
+        return result
+    result.write.parquet(store_at)
+    return spark.read.parquet(store_at)
 
 
 def report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

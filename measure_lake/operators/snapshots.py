@@ -37,18 +37,6 @@ def year_winners(rows: DataFrame, year: str = "year") -> DataFrame:
     )
 
 
-def latest_per_year(rows: DataFrame, year: str = "year") -> DataFrame:
-    """Keep only the rows of each year's newest snapshot (NULL year is one year).
-
-    ``rows`` needs ``export_id``, ``fetched_at`` and ``year``.
-    """
-    winners = year_winners(rows, year)
-    cond = (F.col(f"r.{year}").eqNullSafe(F.col(f"l.{year}"))) & (
-        F.col("l.export_id") == F.col("r.win_export_id")
-    )
-    return rows.alias("l").join(F.broadcast(winners.alias("r")), cond, "left_semi")
-
-
 def latest_export(docs: DataFrame) -> DataFrame:
     """The single newest valid export (one row), for loads of only the latest fetch."""
     best = docs.where(F.col("valid")).agg(F.max(version()).alias("_v"))

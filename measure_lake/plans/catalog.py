@@ -52,6 +52,8 @@ def discover_partitions(spark: SparkSession, table: str, location: str, root_lis
 
     With ``root_listing`` (``file_path`` relative to ``location``) the
     directories come from that listing; otherwise Spark lists the location.
+    A directory keeps its own spelling of the year (``year=02008`` is 2008);
+    two directories of one year raise an error, as a partition has one location.
     Returns the registered years.
     """
     if root_listing is None:
@@ -66,15 +68,20 @@ def discover_partitions(spark: SparkSession, table: str, location: str, root_lis
     years = (
         files.where(F.col("file_path").rlike(pattern))
         .where(~F.col("file_path").rlike(r"(^|/)[._][^/]*/"))
-        .select(F.regexp_extract("file_path", pattern, 2).try_cast("int").alias("year"))
-        .distinct()
+        .select(F.regexp_extract("file_path", pattern, 2).alias("text"))
+        .select(F.col("text").try_cast("int").alias("year"), "text")
+        .where("year is not null")
+        .groupBy("year")
+        .agg(F.array_sort(F.collect_set("text")).alias("texts"))
         .orderBy("year")
     )
-    found = [r[0] for r in years.collect() if r[0] is not None]
-    for y in found:
+    found = {r["year"]: r["texts"] for r in years.collect()}
+    if double := [texts for texts in found.values() if len(texts) > 1]:
+        raise ValueError(f"several directories for one year: {double}")
+    for y, (text,) in found.items():
         spark.sql(
             f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (year={int(y)}) "
-            f"LOCATION {_quote_path(location.rstrip('/') + f'/year={y}')}",
+            f"LOCATION {_quote_path(location.rstrip('/') + f'/year={text}')}",
             args={"name": table},
         )
     return spark.createDataFrame([(y,) for y in found], "year int")

@@ -245,30 +245,28 @@ def _key_match(left: str, right: str) -> Column:
 def export_diff(docs: DataFrame) -> DataFrame:
     """Rows added, removed and changed between consecutive valid exports of a URL.
 
-    Only report years held by both exports are compared.  The predecessor of
-    each export comes from a window over export metadata; rows are compared
-    with a full outer join on (export pair, measurement key).
+    Only report years held by both exports are compared (a missing year is a
+    year too).  The predecessor of each export comes from a window over the
+    metadata of all valid exports, empty ones included; rows are compared with
+    a full outer join on (export pair, measurement key).
     """
     keyed = keyed_rows(docs)
-    meta = keyed.select("export_id", "source_url", "fetched_at").distinct()
+    meta = classify_exports(docs).where("valid").select("export_id", "source_url", "fetched_at")
     order = Window.partitionBy("source_url").orderBy("fetched_at", "export_id")
     pairs = meta.withColumn("previous_export_id", F.lag("export_id").over(order)).where(
         F.col("previous_export_id").isNotNull()
     ).select("export_id", "previous_export_id")
-    years = keyed.select("export_id", "report_year").distinct()
-
-    later = (
-        keyed.join(pairs, "export_id")
-        .join(
-            years.withColumnRenamed("export_id", "previous_export_id"),
-            ["previous_export_id", "report_year"],
-            "left_semi",
-        )
-    )
+    years = keyed.select(F.col("export_id").alias("_holder"), F.col("report_year").alias("_year")).distinct()
+
+    def held_by(rows: DataFrame, other: str) -> DataFrame:
+        held = (F.col(other) == F.col("_holder")) & F.col("report_year").eqNullSafe(F.col("_year"))
+        return rows.join(years, held, "left_semi")
+
+    later = held_by(keyed.join(pairs, "export_id"), "previous_export_id")
     earlier_rows = keyed.withColumnRenamed("export_id", "previous_export_id").join(
         pairs, "previous_export_id"
     )
-    earlier = earlier_rows.join(years, ["export_id", "report_year"], "left_semi")
+    earlier = held_by(earlier_rows, "export_id")
 
     l = later.select("export_id", "previous_export_id", *KEY, "value_raw").alias("n")
     r = earlier.select("export_id", "previous_export_id", *KEY, "value_raw").alias("o")
@@ -338,9 +336,3 @@ def upsert_rows(docs: DataFrame) -> DataFrame:
 
 
 UPSERT_COLUMNS = KEY + ["state_name", "county_name", "value_raw", "value", "export_id"]
-
-
-def export_row_checks(docs: DataFrame) -> DataFrame:
-    """Rows of valid exports with ``reason`` and ``raw`` for each failed check (quarantine)."""
-    rows = unnest_rows(classify_exports(docs), keep=["landed_at"])
-    return _reasons(name_cells(rows))

@@ -64,9 +64,12 @@ def read_positional(spark: SparkSession, path: str) -> DataFrame:
 
 
 def positional_scan(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Write rows as quoted CSV lines without header, then read them by position."""
+    """Write rows as quoted CSV lines without header, then read them by position.
+
+    Empty text is written as nothing: a reader by position would take quotes for text.
+    """
     rows = named_rows(docs).select(F.col("row_pos").cast("string").alias("row_index"), *FIELDS)
-    write_csv(rows, path, header=False)
+    write_csv(rows, path, header=False, emptyValue="")
     back = read_positional(spark, path)
     return back.select(
         "row_index", "measure_id", "measure_name", "state_name", "county_name", "report_year",
@@ -147,8 +150,9 @@ def compact_partitions(spark: SparkSession, root: str, staging: str, rows_per_fi
     """Rewrite each year partition of the table at ``root`` into fewer, larger files.
 
     A year gets at most as many files as it had, and about one per
-    ``rows_per_file`` rows.  The rows go to ``staging`` first; then each year
-    directory is swapped in at commit by a dynamic partition overwrite.
+    ``rows_per_file`` rows.  A table can't be read while it is replaced, so
+    the rows go to ``staging`` first, as they lie; from there they are dealt to
+    their files, and a dynamic partition overwrite swaps in each year directory.
     """
     table = spark.read.parquet(root).withColumn("_file", F.input_file_name())
     plan = table.groupBy("year").agg(
@@ -163,10 +167,9 @@ def compact_partitions(spark: SparkSession, root: str, staging: str, rows_per_fi
         .select("t.*", F.pmod(F.xxhash64(*[c for c in table.columns if c != "year"]), F.col("p._target")).alias("_bucket"))
         .drop("_file")
     )
-    bucketed.repartition("year", "_bucket").drop("_bucket").write.mode("overwrite").partitionBy(
-        "year"
-    ).parquet(staging)
-    replace_partitions(spark.read.parquet(staging), root)
+    bucketed.write.parquet(staging)
+    staged = spark.read.schema(bucketed.schema).parquet(staging)
+    replace_partitions(staged.repartition("year", "_bucket").drop("_bucket"), root)
 
 
 def file_compaction(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:

@@ -26,26 +26,6 @@ FIELDS = [
     "monitor_only",
 ]
 
-# Header line of the stored CSV files: an unnamed index, then the fourteen
-# fields under their display names.
-CSV_HEADER = [
-    "",
-    "MeasureId",
-    "MeasureName",
-    "MeasureType",
-    "StratificationLevel",
-    "StateFips",
-    "StateName",
-    "CountyFips",
-    "CountyName",
-    "ReportYear",
-    "Value",
-    "Unit",
-    "UnitName",
-    "DataOrigin",
-    "MonitorOnly",
-]
-
 # Expected machine names of export columns 8 to 21, as listed in the column
 # metadata sent with each export.
 EXPORT_FIELD_NAMES = [

@@ -52,9 +52,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str, fmt: str = "parq
         raise
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: str | None = None) -> None:
-    """Quote-aware UTF-8 CSV with the shared options."""
-    w = df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower())
+def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: str | None = None, **options: str) -> None:
+    """Quote-aware UTF-8 CSV with the shared options, and others where given."""
+    w = df.write.mode("overwrite").options(**CSV_OPTIONS | options).option("header", str(header).lower())
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
