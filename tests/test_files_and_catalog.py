@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 
 from measure_lake import jobs
-from measure_lake.plans import catalog, exports, files
-from measure_lake.schema import EXPORT_DOCS_DDL, OZONE_DAYS
+from measure_lake.plans import catalog, exports, files, reports
+from measure_lake.schema import EXPORT_DOCS_DDL, OZONE_DAYS, STORED_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -81,3 +81,30 @@ def test_compaction_adds_no_file_and_changes_no_row(spark, tmp_path):
     assert after.keys() == before.keys() and all(after[y] <= before[y] for y in before)
     back = spark.read.parquet(root).select("id", "year", "text")
     assert back.count() == 20_000 and back.exceptAll(rows).count() == 0
+
+
+def stored_table(spark, rows):
+    """rows: (year, county, value)."""
+    ddl = ", ".join(f"{c} {'int' if c == 'year' else 'string'}" for c in STORED_COLUMNS)
+    return spark.createDataFrame([{"year": y, "report_year": str(y), "measure_name": OZONE_DAYS, "state_name": "Texas", "county_name": c, "value": v} for y, c, v in rows], ddl)
+
+
+def test_only_the_newest_export_replaces_years(spark, tmp_path):
+    stored = stored_table(spark, [(2001, "A", "1"), (2002, "A", "2")])
+    older, newer, empty = export(1, [("1", "2001", "8")]), export(2, [("1", "2002", "9"), ("1", " 2002 ", "7")]), export(3, [])
+    after = lambda name, *found: {(r["export_id"], r["year"], r["value"]) for r in files.partition_overwrite(spark, stored, spark.createDataFrame(list(found), EXPORT_DOCS_DDL), str(tmp_path / name)).collect()}
+    assert after("two", older, newer) == {(None, 2001, "1"), (2, 2002, "9"), (2, 2002, "7")}
+    assert after("empty", older, newer, empty) == {(None, 2001, "1"), (None, 2002, "2")}
+
+
+def test_one_file_for_each_year_of_the_newest_export(spark, tmp_path):
+    older, newer = export(1, [("1", "1999", "8")]), export(2, [("1", "2001", "1"), ("2", "2001", "2"), ("1", None, "3"), ("1", "", "4")])
+    buckets = lambda name, *found: {tuple(r) for r in files.year_buckets(spark, spark.createDataFrame(list(found), EXPORT_DOCS_DDL), str(tmp_path / name)).collect()}
+    assert buckets("two", older, newer) == {("2001", 2, 1), (None, 1, 1), ("", 1, 1)}
+    assert buckets("empty", older, newer, export(3, [])) == set()
+
+
+def test_all_states_with_the_highest_total(spark):
+    rows = [("A", 0.1), ("A", 0.2), ("B", 0.2), ("B", 0.1), ("C", 0.05), ("D", None)]
+    found = reports.top_state(spark.createDataFrame([(OZONE_DAYS, s, v) for s, v in rows], "measure_name string, state_name string, value double"))
+    assert {r["state_name"] for r in found.collect()} == {"A", "B"}
