@@ -44,14 +44,12 @@ def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """All that the rules need of each text, in one pass: the COUNTS, and its lines by hash.
 
     A null text has no words and no lines; a null host is a host of its own.
-    body stands for the document's content: its longest word. Copies of one
-    text, slightly changed ones too, nearly always agree on it, so a line that
-    only copies share isn't taken for a line that a host puts on many pages.
+    body is the hash of the whole text: exact copies are one document, so a line
+    that only they share isn't taken for a line that a host puts on many pages.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"), text.alias("text"), words(text).alias("words"))
     full = F.filter(lines(F.col("text")), lambda x: x.rlike(WORD_CHAR))
-    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w), w)))
     keyed = F.transform(lines(F.col("text")), lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
     return split.select(
         "doc_id",
@@ -61,13 +59,13 @@ def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         let(full, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
         "host",
-        F.xxhash64(longest).alias("body"),
+        F.xxhash64("text").alias("body"),
         keyed.alias("lines"),
     )
 
 
 def frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
-    """The lines (doc_id, at, chars) found in more than max_documents distinct documents of their host."""
+    """The lines (doc_id, at, chars) found in more than max_documents documents of their host with distinct texts."""
     each = facts.select("host", "doc_id", "body", F.posexplode("lines").alias("at", "line")).where("line.full")
     keyed = each.select("host", "doc_id", "body", "at", "line.key", "line.chars")
     above = keyed.groupBy("host", "key").agg(F.count_distinct("body").alias("n")).where(F.col("n") > max_documents).select("host", "key")

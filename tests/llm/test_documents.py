@@ -80,6 +80,14 @@ def test_lines_that_a_host_repeats(spark):
     assert all(banner not in t for t in kept.values())
 
 
+def test_a_line_with_the_longest_word_of_its_pages_counts_each_page(spark):
+    rng = random.Random(4)
+    notice = "see https://example.org/terms-of-use-and-privacy"
+    docs = frame(spark, [(i, f"{sentence(rng, 40)}\n{notice}", "h") for i in range(12)])
+    assert all(r["frequent_at"] == [1] for r in line_rules.judge_documents(docs, max_documents=11).collect())
+    assert all(r["frequent_at"] is None for r in line_rules.judge_documents(docs, max_documents=12).collect())
+
+
 def test_boilerplate_on_many_sites(spark):
     rng = random.Random(3)
     shared, rare = sentence(rng, 8), sentence(rng, 8)
