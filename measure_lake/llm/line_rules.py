@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from measure_lake.llm.text import WORD_CHAR, let, line_key, lines, words
+from measure_lake.llm.text import WORD_CHAR, let, line_key, lines, word_chars, words
 
 WINDOW = 8
 
@@ -50,7 +50,7 @@ def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"), text.alias("text"), words(text).alias("words"))
     full = F.filter(lines(F.col("text")), lambda x: x.rlike(WORD_CHAR))
-    keyed = F.transform(lines(F.col("text")), lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
+    keyed = F.transform(lines(F.col("text")), lambda x: F.struct(line_key(x).alias("key"), word_chars(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
     return split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -83,7 +83,7 @@ def judge_documents(
     """One verdict for each row of docs.
 
     base_failed: under 20 words, or over 30 % of the words in repeated
-    8-word windows. kept: not base_failed, and at least min_left of the
+    8-word windows. kept: not base_failed, and at least min_left of the words'
     characters stay once the lines above the host's limit are taken out.
     frequent_at: positions of those lines. A null or empty text fails; rows
     that share an id share the lines taken out; a null host is a host of its own.

@@ -20,6 +20,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WORD_BREAK), "")
 
 
+def word_chars(text: Column) -> Column:
+    """The number of characters in the words of a text."""
+    return F.char_length(F.translate(text, " \t\n\x0b\x0c\r", ""))
+
+
 def lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 

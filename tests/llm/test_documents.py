@@ -88,6 +88,15 @@ def test_a_line_with_the_longest_word_of_its_pages_counts_each_page(spark):
     assert all(r["frequent_at"] is None for r in line_rules.judge_documents(docs, max_documents=12).collect())
 
 
+def test_spaces_do_not_count_as_removed_text(spark):
+    """Of each page's 60 letters the shared line holds 40: with its spaces, 79."""
+    rng = random.Random(6)
+    letters = lambda n: " ".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    shared = letters(40)
+    docs = frame(spark, [(i, f"{shared}\n{letters(20)}", "h") for i in range(12)])
+    assert all(r["kept"] and r["frequent_at"] == [0] for r in line_rules.judge_documents(docs, max_documents=5).collect())
+
+
 def test_boilerplate_on_many_sites(spark):
     rng = random.Random(3)
     shared, rare = sentence(rng, 8), sentence(rng, 8)
