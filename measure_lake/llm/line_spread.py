@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from measure_lake.llm.line_rules import drop_positions
 from measure_lake.llm.text import WORD_CHAR, line_key, lines
+from measure_lake.llm.tidy import checkpointed
 
 
 def _site_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    each = F.transform(lines(F.col(text_col)), lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("chars"), x.rlike(WORD_CHAR).alias("full")))
+    each = F.transform(lines(F.col(text_col)), lambda x: F.struct(line_key(x).alias("key"), x.rlike(WORD_CHAR).alias("full")))
     return (
         docs.where(F.col(text_col).isNotNull())
-        .select(F.coalesce(F.col(site_col), F.lit("")).alias("site"), F.col(id_col).alias("line_id"), F.posexplode(each).alias("at", "line"))
+        .select(F.coalesce(F.col(site_col), F.lit("")).alias("site"), F.col(id_col).alias("line_id"), F.xxhash64(text_col).alias("page"), F.posexplode(each).alias("at", "line"))
         .where("line.full")
-        .select("site", "line_id", "at", "line.key", "line.chars")
+        .select("site", "line_id", "page", "at", "line.key")
     )
 
 
@@ -36,23 +37,24 @@ def spread_lines(keyed: DataFrame, min_sites: int, margin: float = 0.15) -> Data
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = 10,
-    max_share: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
 ) -> DataFrame:
     """docs without the lines found on min_sites sites or more, and n_removed_lines beside.
 
-    A document of which such lines hold over max_share of the characters is a
-    copy of a page, not a page with boilerplate: it stays whole, for
-    document dedup to judge. A null or empty text stays as it is; a null site
-    is a site of its own; rows that share an id lose the same lines. A column
+    A text found whole on min_sites sites or more is one page that was copied,
+    for document dedup to judge: it loses only those of the lines that
+    min_sites distinct texts or more share. A null or empty text stays as it
+    is; a null site is a site of its own; rows that share an id lose the same lines. A column
     n_removed_lines of docs is replaced.
     """
     keyed = _site_lines(docs, id_col, text_col, site_col)
-    found = keyed.join(spread_lines(keyed, min_sites), "key", "left_semi").select("line_id", "at", "chars").distinct()
-    gone = found.groupBy("line_id").agg(F.collect_set("at").alias("_at"), F.sum("chars").alias("_chars")).withColumnRenamed("line_id", "_line_id")
+    found = checkpointed(keyed.join(spread_lines(keyed, min_sites), "key", "left_semi"))
+    copied = found.groupBy("page").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("page", F.lit(True).alias("copied"))
+    own = found.groupBy("key").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") < min_sites).select("key", F.lit(True).alias("own"))
+    boilerplate = found.join(copied, "page", "left").join(own, "key", "left").where("copied is null or own is null")
+    gone = boilerplate.groupBy("line_id").agg(F.collect_set("at").alias("_at")).withColumnRenamed("line_id", "_line_id")
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_line_id"]), "left")
-    cut = F.when(F.col("_chars") <= max_share * F.char_length(docs[text_col]), F.col("_at"))
-    kept = [drop_positions(docs[c], cut).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "n_removed_lines"]
-    return joined.select(*kept, F.coalesce(F.size(cut), F.lit(0)).alias("n_removed_lines"))
+    kept = [drop_positions(docs[c], F.col("_at")).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "n_removed_lines"]
+    return joined.select(*kept, F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed_lines"))

@@ -107,6 +107,16 @@ def test_boilerplate_on_many_sites(spark):
     assert all(found[i]["text"] == t for i, t, _ in copies) and found[999]["text"] is None
 
 
+def test_boilerplate_goes_whatever_its_share(spark):
+    rng = random.Random(7)
+    notice = sentence(rng, 60)
+    short = [(i, f"{notice}\n{sentence(rng, 5)}", f"s{i}") for i in range(12)]
+    page = sentence(rng, 30)
+    copies = [(100 + i, f"{notice}\n{page}", f"s{i}") for i in range(12)]
+    found = {r["doc_id"]: r["text"] for r in line_spread.remove_boilerplate(frame(spark, [*short, *copies])).collect()}
+    assert found == {i: t.split("\n")[1] for i, t, _ in [*short, *copies]}
+
+
 def test_shards_are_level_and_move_little(spark):
     docs = frame(spark, [*((i, f"t{i}", "s") for i in range(3000)), (7, None, None), (None, "", None)])
     placed = {n: ring_shards.assign_shards(spark, docs, n_shards=n).collect() for n in (8, 9)}
