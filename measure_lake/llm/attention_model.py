@@ -9,7 +9,6 @@ depends on the word alone.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
@@ -18,6 +17,8 @@ import numpy as np
 
 WINDOW, STRIDE = 32, 16
 BEGIN, END, OTHER = 0, 1, 2
+#: A model is fitted in so many steps on so many windows each.
+STEPS, BATCH = 400, 192
 #: Weight of a subword's own count against the equal share.
 SMOOTH = 1e-4
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
@@ -30,12 +31,45 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@dataclass
-class WordEnds:
-    """Probabilities of the subwords after a word's first one, by smoothed counts of a subword after another.
+def _neighbours(words: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' sizes, all their subwords, and 1 + the subword after each (0 where the word ends)."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    a = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=sizes.sum())
+    b = np.append(a[1:], 0)[: len(a)] + 1
+    b[np.cumsum(sizes) - 1] = 0
+    return sizes, a, b
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, with the sums of their counts."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
+
+
+def count_pairs(words: list[list[int]], counts: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the subword pairs in words that occur so many times.
+
+    A pair (a, b) has the key a * (vocabulary + 1) + b + 1; b is -1 where the word
+    ends, and a is vocabulary where it begins.
+    """
+    sizes, a, b = _neighbours(words)
+    first = vocabulary * (vocabulary + 1) + a[np.cumsum(sizes) - sizes] + 1
+    return add_up(np.concatenate([a * (vocabulary + 1) + b, first]), np.concatenate([np.repeat(counts, sizes), counts]))
+
+
+def text_windows(firsts: list[int], steps: Iterable[int]) -> list[list[int]]:
+    """The windows of a text, given by its words' first subwords, at these steps, each with the place after it.
 
-    A pair (a, b) has the key a * (vocabulary + 1) + b + 1; b is -1 where the word ends.
+    -1 stands for the text's begin and for places after its end, -2 for its end.
     """
+    text = [-1, *firsts, -2]
+    cut = [text[STRIDE * k : STRIDE * k + WINDOW + 1] for k in steps if k == 0 or STRIDE * (k - 1) + WINDOW < len(text) - 1]
+    return [x + [-1] * (WINDOW + 1 - len(x)) for x in cut]
+
+
+@dataclass
+class WordEnds:
+    """Probabilities of the subwords after a word's first one, by smoothed counts of a subword after another."""
 
     keys: np.ndarray  # sorted
     counts: np.ndarray
@@ -43,18 +77,21 @@ class WordEnds:
     usual: np.ndarray  # by b + 1: its smoothed share
 
     @classmethod
-    def count(cls, words: Iterable[list[int]], vocabulary: int) -> WordEnds:
-        pairs = Counter(chain.from_iterable(zip(w, [*w[1:], -1], strict=True) for w in words))
-        a, b, n = np.array([(a, b, n) for (a, b), n in sorted(pairs.items())], dtype=np.int64).reshape(-1, 3).T
-        usual = np.bincount(b + 1, n, vocabulary + 1) * SMOOTH + 1 / (vocabulary + 1)
-        return cls(a * (vocabulary + 1) + b + 1, n, np.bincount(a, n, vocabulary) + 0.5 * (n.sum() * SMOOTH + 1), 0.5 * usual)
+    def of_pairs(cls, keys: np.ndarray, counts: np.ndarray, vocabulary: int) -> WordEnds:
+        """From what count_pairs returns."""
+        inside = keys < vocabulary * (vocabulary + 1)
+        keys, n = keys[inside], counts[inside]
+        a, b = np.divmod(keys, vocabulary + 1)
+        usual = np.bincount(b, n, vocabulary + 1) * SMOOTH + 1 / (vocabulary + 1)
+        return cls(keys, n, np.bincount(a, n, vocabulary) + 0.5 * (n.sum() * SMOOTH + 1), 0.5 * usual)
+
+    @classmethod
+    def count(cls, words: list[list[int]], vocabulary: int) -> WordEnds:
+        return cls.of_pairs(*count_pairs(words, np.ones(len(words), dtype=np.int64), vocabulary), vocabulary)
 
     def log_probabilities(self, words: list[list[int]]) -> np.ndarray:
         """Natural log of the probability of all subwords of each word but its first."""
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        a = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=sizes.sum())
-        b = np.append(a[1:], 0) + 1
-        b[np.cumsum(sizes) - 1] = 0
+        sizes, a, b = _neighbours(words)
         keys = a * len(self.usual) + b
         at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
         counts = np.where(self.keys[at] == keys, self.counts[at], 0) if len(self.keys) else 0
@@ -112,25 +149,41 @@ class AttentionModel:
         return out
 
 
-def train_model(words: list[list[list[int]]], vocabulary: int, classes: int = 2048, width: int = 16, topics: int = 32, steps: int = 400, seed: int = 3) -> AttentionModel:
-    """Fits a model on texts given as words of subword ids, by gradient steps on random windows."""
+def train_model(words: list[list[list[int]]], vocabulary: int, **options) -> AttentionModel:
+    """Fits a model on all windows of texts given as words of subword ids."""
+    every = list(chain.from_iterable(words))
+    windows = [x for t in words for x in text_windows([w[0] for w in t], range(len(t) // STRIDE + 1))]
+    return fit_model(np.array(windows, dtype=np.int64), count_pairs(every, np.ones(len(every), dtype=np.int64), vocabulary), len(words), vocabulary, **options)
+
+
+def fit_model(windows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], n_texts: int, vocabulary: int, classes: int = 2048, width: int = 16, topics: int = 32, steps: int = STEPS, seed: int = 3) -> AttentionModel:
+    """Fits a model by gradient steps on random ones of windows (as of text_windows).
+
+    pairs: what count_pairs returns for all the words of n_texts texts. The
+    commonest first subwords get a class of their own.
+    """
     rng = np.random.default_rng(seed)
-    common = Counter(w[0] for t in words for w in t).most_common(classes - 3)
+    begins = vocabulary * (vocabulary + 1) + 1
+    first = pairs[0] >= begins
+    firsts = np.bincount(pairs[0][first] - begins, pairs[1][first], vocabulary)
+    common = np.argsort(-firsts, kind="stable")[: min(classes - 3, np.count_nonzero(firsts))]
     starts = np.full(vocabulary, OTHER)
-    starts[[p for p, _ in common]] = np.arange(len(common)) + 3
+    starts[common] = np.arange(len(common)) + 3
     shape = {"embed": (classes, width), "place": (WINDOW, width), "query": (width, width), "key": (width, width), "value": (width, width), "out": (width, width), "topic": (width, topics), "words": (topics, classes)}
     weights = {k: rng.normal(scale=0.3, size=s).astype(np.float32) for k, s in shape.items()}
-    texts = [np.array([BEGIN, *[starts[w[0]] for w in t], END]) for t in words]
-    flat = np.concatenate([*texts, np.zeros(WINDOW + 1, dtype=np.int64)]).astype(np.int64)
-    counts = np.bincount(flat, minlength=classes)
-    usual = np.log(np.maximum(counts, 1) / max(1, counts.sum() - counts[BEGIN])).astype(np.float32)
+    windows = np.append(starts, [END, BEGIN])[windows.reshape(-1, WINDOW + 1)]
+    if not len(windows):
+        windows = np.full((1, WINDOW + 1), BEGIN)
+    counts = np.bincount(starts, firsts, classes)
+    counts[END] = n_texts
+    usual = np.log(np.maximum(counts, 1) / max(1, counts.sum())).astype(np.float32)
     counts = counts + 0.1
     weights["words"] += np.log(counts / counts.sum()).astype(np.float32)
-    model = AttentionModel(starts, weights, WordEnds.count(chain.from_iterable(words), vocabulary), usual)
+    model = AttentionModel(starts, weights, WordEnds.of_pairs(*pairs, vocabulary), usual)
     means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        at = rng.integers(0, max(1, len(flat) - WINDOW - 1), size=192)[:, None] + np.arange(WINDOW)
-        slopes = _slopes(model, flat[at], flat[at + 1])
+        drawn = windows[rng.integers(0, len(windows), size=BATCH)]
+        slopes = _slopes(model, drawn[:, :-1], drawn[:, 1:])
         for k, g in slopes.items():
             means[k], squares[k] = 0.9 * means[k] + 0.1 * g, 0.99 * squares[k] + 0.01 * g * g
             weights[k] -= 0.02 * (1 - step / (steps + 1)) * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-8)
