@@ -72,7 +72,13 @@ def mix_domains(
 
 
 def draw_documents(docs: DataFrame, rates: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents drawn once at their rate (always from 1 on), by a hash of their id; columns as in docs."""
+    """The documents, each as often as its rate says; columns as in docs.
+
+    A document comes once for each whole number in its rate, and once more with
+    the probability of the rest, by a hash of its id.
+    """
     spot = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("draw")), F.lit(1 << 30)) / (1 << 30)
-    drawn = rates.where(spot < F.col("rate")).select(F.col("doc_id").alias("_drawn_id")).distinct()
-    return docs.join(drawn, docs[id_col].eqNullSafe(drawn["_drawn_id"]), "left_semi")
+    times = (F.floor("rate") + (spot < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    drawn = rates.select(F.col("doc_id").alias("_drawn_id"), times.alias("_times")).where("_times > 0").dropDuplicates(["_drawn_id"])
+    joined = docs.join(drawn, docs[id_col].eqNullSafe(drawn["_drawn_id"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])
