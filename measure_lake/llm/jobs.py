@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from measure_lake.llm import domain_mix, embedding_duplicates, language_scores, line_crf, line_rules, line_spread, near_duplicates, piece_codec, ring_shards, word_classifier
+from measure_lake.llm import domain_mix, embedding_duplicates, language_centroids, language_scores, line_crf, line_rules, line_spread, near_duplicates, piece_codec, ring_shards, target_resampling, word_classifier
 from measure_lake.llm.samples import fold, labelled_texts
 
 #: Domains of a labelled document: clean, toxic, and poor text.
@@ -94,3 +94,18 @@ def attention_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability, learnt from the documents outside one fold of seven."""
     found = language_scores.score_texts(_table(spark, tables_dir, "documents"), fold(F.col("doc_id"), 7) != 2, piece_model())
     return found.withColumn("held_out", fold(F.col("doc_id"), 7) == 2)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's nearest language, learnt from the documents outside one fold of four.
+
+    rejected marks texts that lie far from all that the language's centroid stands for.
+    """
+    docs, held_out = _table(spark, tables_dir, "documents"), fold(F.col("doc_id"), 4) == 2
+    found = language_centroids.identify_languages(docs, language_centroids.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", (F.col("lang") != F.col("nearest")).alias("rejected"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts; every document with its score."""
+    return target_resampling.resample_to_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
