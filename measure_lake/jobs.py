@@ -203,7 +203,7 @@ def append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every valid export's rows under fresh file names and return the table."""
     root = new_work_dir(spark, "appended")
     L.append_exports(_docs(spark, tables_dir), root)
-    return L.read_loaded(spark, root).select(
+    return L.read_appended(spark, root).select(
         "export_id", "row_pos", "row_index", "measure_id", "measure_name", "state_name",
         "county_fips", "county_name", "report_year", "value_raw", "value", "year",
     )

@@ -1,8 +1,7 @@
 """File-level jobs: CSV staging, positional scans, per-year files, conversion and compaction.
 
-Every job writes through Spark's writers and commit protocol; per-partition
-replacement uses dynamic partition overwrite, which swaps each touched
-partition directory at job commit and leaves the others alone.
+Every job writes through Spark's writers and commit protocol. Years of a stored
+table are replaced atomically (:mod:`measure_lake.sinks.year_table`).
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from measure_lake.functions import is_header_line, is_shifted, parse_number
 from measure_lake.operators.snapshots import latest_export
 from measure_lake.plans.loads import load_rows, newer_years, select_winning_rows
 from measure_lake.schema import FIELDS, ROW_WIDTH
-from measure_lake.sinks.files import read_csv, replace_partitions, write_csv
+from measure_lake.sinks.files import read_csv, read_if_exists, schema_ddl, write_csv
+from measure_lake.sinks.year_table import YearTable
 from measure_lake.sources.envelopes import classify_exports, export_rows
 
 _STAGING_SCHEMA = "row_pos bigint, " + ", ".join(f"{f} string" for f in FIELDS)
@@ -101,21 +101,19 @@ def year_buckets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     )
 
 
-_OVERWRITE_COLUMNS = ["export_id", "measure_name", "state_name", "county_name", "report_year", "value"]
+_OVERWRITE_COLUMNS = ["export_id", "year", "measure_name", "state_name", "county_name", "report_year", "value"]
+_OVERWRITE_SCHEMA = "export_id bigint, year int, measure_name string, state_name string, county_name string, report_year string, value string"
 
 
 def partition_overwrite(
     spark: SparkSession, stored: DataFrame, docs: DataFrame, root: str
 ) -> DataFrame:
     """Replace, in a stored table, exactly the years held by the newest valid export."""
-    base = stored.where(~is_header_line()).select(
-        F.lit(None).cast("bigint").alias("export_id"),
-        "measure_name", "state_name", "county_name", "report_year", "value", "year",
-    )
-    replace_partitions(base, root)
-    newest = load_rows(latest_export(classify_exports(docs)).select(docs.columns)).select(*[F.col("value_raw").alias("value") if c == "value" else F.col(c) for c in _OVERWRITE_COLUMNS], "year")
-    replace_partitions(newest, root)
-    return spark.read.parquet(root).select("export_id", "year", *_OVERWRITE_COLUMNS[1:])
+    table = YearTable(spark, root, _OVERWRITE_SCHEMA)
+    table.replace(stored.where(~is_header_line()).withColumn("export_id", F.lit(None).cast("bigint")).select(*_OVERWRITE_COLUMNS))
+    newest = load_rows(latest_export(classify_exports(docs)).select(docs.columns))
+    table.replace(newest.withColumn("value", F.col("value_raw")).select(*_OVERWRITE_COLUMNS))
+    return table.read()
 
 
 def parquet_conversion(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
@@ -139,53 +137,44 @@ def parquet_conversion(spark: SparkSession, stored: DataFrame, root: str) -> Dat
         f"{root}/table"
     )
     rows.where(is_shifted()).write.mode("overwrite").parquet(f"{root}/_set_aside")
-    return spark.read.parquet(f"{root}/table").select(
+    return read_if_exists(spark, f"{root}/table", schema_ddl(typed)).select(
         "source_file", "row_index", "measure_id", "measure_name", "state_fips", "state_name",
         "county_fips", "county_name", "report_year", "value_raw", "value", "unit", "data_origin",
         "year",
     )
 
 
-def compact_partitions(spark: SparkSession, root: str, staging: str, rows_per_file: int = 1_000_000) -> None:
-    """Rewrite each year partition of the table at ``root`` into fewer, larger files.
+def compact_years(table: YearTable, rows_per_file: int = 1_000_000) -> None:
+    """Rewrite each year of a table into fewer, larger files.
 
     A year gets at most as many files as it had, and about one per
-    ``rows_per_file`` rows.  A table can't be read while it is replaced, so
-    the rows go to ``staging`` first, as they lie; from there they are dealt to
-    their files, and a dynamic partition overwrite swaps in each year directory.
+    ``rows_per_file`` rows. The new files are written aside, then all years are
+    switched to them at once; until then readers see the old ones.
     """
-    table = spark.read.parquet(root).withColumn("_file", F.input_file_name())
-    plan = table.groupBy("year").agg(
+    rows = table.read(with_files=True)
+    plan = rows.groupBy("year").agg(
         F.countDistinct("_file").alias("_files"), F.count(F.lit(1)).alias("_rows")
     )
     target = F.least(F.col("_files"), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int")
-    plan = plan.select("year", F.greatest(target, F.lit(1)).alias("_target"))
-    cond = F.col("t.year").eqNullSafe(F.col("p.year"))
-    bucketed = (
-        table.alias("t")
-        .join(F.broadcast(plan.alias("p")), cond)
-        .select("t.*", F.pmod(F.xxhash64(*[c for c in table.columns if c != "year"]), F.col("p._target")).alias("_bucket"))
-        .drop("_file")
+    plan = plan.select("year", F.greatest(target, F.lit(1)).alias("_target")).alias("p")
+    dealt = (
+        rows.alias("t")
+        .join(F.broadcast(plan), F.col("t.year").eqNullSafe(F.col("p.year")))
+        .select("t.*", F.pmod(F.xxhash64(*[c for c in rows.columns if c not in ("year", "_file")]), F.col("p._target")).alias("_bucket"))
     )
-    bucketed.write.parquet(staging)
-    staged = spark.read.schema(bucketed.schema).parquet(staging)
-    replace_partitions(staged.repartition("year", "_bucket").drop("_bucket"), root)
+    table.replace(dealt.repartition("year", "_bucket").drop("_bucket", "_file"))
+
+
+_COMPACTED_SCHEMA = "year int, row_index string, measure_name string, state_name string, county_name string, value string"
 
 
 def file_compaction(spark: SparkSession, stored: DataFrame, root: str) -> DataFrame:
     """Store the non-header rows as a year-partitioned table, compact it, read it back."""
-    table_root = f"{root}/table"
-    rows = stored.where(~is_header_line()).select(
-        "year", "row_index", "measure_name", "state_name", "county_name", "value",
-        F.col("source_file").alias("original_file"),
-    )
-    rows.repartition("original_file").write.mode("overwrite").partitionBy("year").parquet(table_root)
-    compact_partitions(spark, table_root, f"{root}/staging")
-    back = spark.read.parquet(table_root)
-    return back.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        "year", "row_index", "measure_name", "state_name", "county_name", "value",
-    )
+    table = YearTable(spark, root, _COMPACTED_SCHEMA)
+    columns = ["year", "row_index", "measure_name", "state_name", "county_name", "value"]
+    table.replace(stored.where(~is_header_line()).repartition("source_file").select(*columns))
+    compact_years(table)
+    return table.read(with_files=True).select(F.col("_file").alias("source_file"), *columns)
 
 
 def stored_vs_export_reconcile(spark: SparkSession, stored: DataFrame, docs: DataFrame) -> DataFrame:

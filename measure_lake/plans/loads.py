@@ -2,18 +2,16 @@
 
 A load applies exports as snapshots: for every report year, the rows of the
 newest valid export holding it replace whatever the table held for that
-year, and a year is only ever replaced by a newer snapshot.  The table keeps
-a small version log (``_versions`` under its root, one row per replaced year
-per load) so that loads can run in any order, be repeated, or be interrupted
-and rerun: the data write is a dynamic partition overwrite of exactly the
-years that change, and the version log is appended only after it succeeds.
+year, and a year is only ever replaced by a newer snapshot.  The
+table's log names the export that each year comes from, so loads can run in any
+order, be repeated, or be interrupted and rerun: rows are written aside, and the
+years they replace are switched to them in one step at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +19,10 @@ from measure_lake.functions import parse_number, parse_year
 from measure_lake.operators.numbering import number_rows
 from measure_lake.operators.snapshots import year_winners
 from measure_lake.schema import LOADED_COLUMNS, LOADED_DDL, ROW_WIDTH
-from measure_lake.sinks.files import append_partitions, read_if_exists, replace_partitions
+from measure_lake.sinks.files import append_partitions, read_if_exists, staged_rows
+from measure_lake.sinks.year_table import YearTable
 from measure_lake.sources.envelopes import export_rows
 
-VERSIONS_DIR = "_versions"
-_VERSIONS_SCHEMA = "year int, win_fetched_at timestamp, win_export_id bigint"
-
 
 def load_rows(docs: DataFrame) -> DataFrame:
     """Typed 22-cell rows of valid exports with ``fetched_at``, before any replacement.
@@ -45,16 +41,9 @@ def load_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(spark: SparkSession, table_root: str) -> DataFrame:
-    """Per year, the snapshot the table holds now (from the version log)."""
-    log = read_if_exists(spark, f"{table_root}/{VERSIONS_DIR}", _VERSIONS_SCHEMA)
-    return year_winners(
-        log.select(
-            "year",
-            F.col("win_fetched_at").alias("fetched_at"),
-            F.col("win_export_id").alias("export_id"),
-        )
-    )
+def loaded_table(spark: SparkSession, table_root: str) -> YearTable:
+    """The loaded table; its log keeps the export that each year comes from."""
+    return YearTable(spark, table_root, LOADED_DDL, "win_fetched_at timestamp, win_export_id bigint")
 
 
 def newer_years(spark: SparkSession, rows: DataFrame, table_root: str | None) -> DataFrame:
@@ -66,7 +55,7 @@ def newer_years(spark: SparkSession, rows: DataFrame, table_root: str | None) ->
     winners = year_winners(rows)
     if table_root is None:
         return winners
-    cur = current_versions(spark, table_root).alias("c")
+    cur = loaded_table(spark, table_root).current().alias("c")
     w = winners.alias("w")
     return (
         w.join(F.broadcast(cur), F.col("w.year").eqNullSafe(F.col("c.year")), "left")
@@ -93,39 +82,48 @@ def apply_exports(
     spark: SparkSession,
     docs: DataFrame,
     table_root: str,
-    after_replace: Callable[[DataFrame], None] | None = None,
+    after_replace: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Apply a set of exports to the table at ``table_root``; returns the years replaced."""
+    return apply_rows(spark, load_rows(docs), table_root, after_replace)
+
+
+def apply_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    table_root: str,
+    after_replace: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
-    """Apply a set of exports to the table at ``table_root``; returns the years replaced.
+    """Apply typed export rows to the table at ``table_root``; returns the years replaced.
 
     Repeating the same load, or loading an older snapshot after a newer one,
-    changes nothing.  ``after_replace`` gets the replaced years and refreshes
-    what is derived from them.  The version log is written last, so a load that
-    was interrupted anywhere before does all its work when it is run again.
+    changes nothing.  ``after_replace`` gets the replaced years and their new
+    rows and refreshes what is derived from them.  The years are switched last,
+    so a load that was interrupted anywhere before does all its work when it is
+    run again.
     """
-    # Parsed once: the winners and the selected rows both read these rows.
-    rows = load_rows(docs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # At most one row per year; materialised so the write below does not
-        # read the version log it is about to extend.
+    table = loaded_table(spark, table_root)
+    # Parsed once, into files that outlive an executor: the winners and the selected rows are read from them.
+    with staged_rows(rows, f"{table_root}/_staged") as staged:
         newer = spark.createDataFrame(
-            newer_years(spark, rows, table_root)
-            .select(F.col("year").cast("int"), "win_fetched_at", "win_export_id")
-            .collect(),
-            _VERSIONS_SCHEMA,
+            newer_years(spark, staged, table_root).select(F.col("year").cast("int"), "win_fetched_at", "win_export_id").collect(),
+            "year int, win_fetched_at timestamp, win_export_id bigint",
         )
-        numbered = number_rows(select_winning_rows(rows, newer), ["export_id", "year"], "row_pos")
-        replace_partitions(numbered.select(*LOADED_COLUMNS, "fetched_at"), table_root)
-        if after_replace is not None:
-            after_replace(newer)
-        # The version log gains a few rows per load, appended once the data is in place.
-        newer.coalesce(1).write.mode("append").parquet(f"{table_root}/{VERSIONS_DIR}")
-        return newer
-    finally:
-        rows.unpersist()
+        numbered = number_rows(select_winning_rows(staged, newer), ["export_id", "year"], "row_pos")
+        version = table.stage(numbered.select(*LOADED_COLUMNS, "fetched_at"))
+    if after_replace is not None:
+        after_replace(newer, table.staged(version))
+    table.publish(version, newer)
+    return newer
 
 
 def read_loaded(spark: SparkSession, table_root: str) -> DataFrame:
-    """The loaded measurement table; the version log is hidden by its leading underscore."""
+    """The loaded measurement table as it stands now."""
+    return loaded_table(spark, table_root).read()
+
+
+def read_appended(spark: SparkSession, table_root: str) -> DataFrame:
+    """The rows that :func:`append_exports` has written."""
     return read_if_exists(spark, table_root, LOADED_DDL)
 
 

@@ -7,6 +7,10 @@ commas and line breaks.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -42,6 +46,23 @@ def append_partitions(df: DataFrame, root: str, partition_by: str = "year", fmt:
     df.write.mode("append").partitionBy(partition_by).format(fmt).save(root)
 
 
+@contextmanager
+def staged_rows(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """rows as files in a new directory under ``folder``, which is removed at the end of the block."""
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        made_here = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        made_here.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+def schema_ddl(df: DataFrame) -> str:
+    """The columns of df, for reading back what was written from it even if that is nothing."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` when nothing is there yet."""
     try:

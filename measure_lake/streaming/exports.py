@@ -82,18 +82,15 @@ class ExportLoad:
                 self.quarantine_root,
                 partition_by="batch_id",
             )
-            apply_exports(spark, batch, self.table_root, lambda years: self._refresh_totals(spark, years))
+            apply_exports(spark, batch, self.table_root, self._refresh_totals)
         finally:
             batch.unpersist()
         if self.refresh_reports:
             R.run_report_suite(spark, read_loaded(spark, self.table_root), self.reports_root)
 
-    def _refresh_totals(self, spark: SparkSession, replaced: DataFrame) -> None:
-        """Recompute (year, state) totals of the watched measure for the replaced years only."""
+    def _refresh_totals(self, replaced: DataFrame, rows: DataFrame) -> None:
+        """Recompute (year, state) totals of the watched measure for the replaced years from their new rows."""
         years = replaced.select("year")
-        table = read_loaded(spark, self.table_root)
-        cond = F.col("t.year").eqNullSafe(F.col("y.year"))
-        rows = table.alias("t").join(F.broadcast(years.alias("y")), cond, "left_semi")
         totals = (
             rows.where(F.col("measure_name") == F.lit(self.measure))
             .groupBy("year", "state_name")
@@ -170,7 +167,7 @@ def landing_counts(docs: DataFrame) -> DataFrame:
     return classified.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("exports"),
         F.count(F.when(F.col("valid"), 1)).alias("valid_exports"),
-        F.sum(F.coalesce(F.size("rows"), F.lit(0))).cast("long").alias("data_rows"),
+        F.sum(F.coalesce(F.array_size("rows"), F.lit(0))).cast("long").alias("data_rows"),
     )
 
 

@@ -7,10 +7,12 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from measure_lake import jobs
 from measure_lake.plans import catalog, exports, files, reports
 from measure_lake.schema import EXPORT_DOCS_DDL, OZONE_DAYS, STORED_COLUMNS
+from measure_lake.sinks.year_table import YearTable
 from tests.conftest import data_dir
 
 
@@ -66,21 +68,38 @@ def test_sql_reads_the_folder_that_it_is_given(spark, tmp_path):
 
 
 def test_compaction_adds_no_file_and_changes_no_row(spark, tmp_path):
-    root = str(tmp_path / "t")
+    table = YearTable(spark, str(tmp_path / "t"), "id bigint, year int, text string")
     rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, null, cast(2000 + id % 3 as int)) as year", "repeat(cast(id as string), 9) as text")
-    rows.repartition(3).write.partitionBy("year").parquet(root)
-    count = lambda: Counter(p.parent.name for p in (tmp_path / "t").rglob("*.parquet"))
+    table.replace(rows.repartition(3))
+    count = lambda: Counter({r["year"]: r["n"] for r in table.read(with_files=True).groupBy("year").agg(F.countDistinct("_file").alias("n")).collect()})
     before = count()
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    try:
-        files.compact_partitions(spark, root, str(tmp_path / "staging"), rows_per_file=4000)
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    files.compact_years(table, rows_per_file=4000)
     after = count()
-    assert after.keys() == before.keys() and all(after[y] <= before[y] for y in before)
-    back = spark.read.parquet(root).select("id", "year", "text")
-    assert back.count() == 20_000 and back.exceptAll(rows).count() == 0
+    assert after.keys() == before.keys() and all(after[y] <= before[y] for y in before) and after != before
+    assert table.read().count() == 20_000 and table.read().exceptAll(rows).count() == 0
+
+
+def test_years_change_at_once_or_not_at_all(spark, tmp_path):
+    table = YearTable(spark, str(tmp_path / "t"), "year int, text string")
+    frame = lambda *rows: spark.createDataFrame(list(rows), "year int, text string")
+    found = lambda df: {tuple(r) for r in df.collect()}
+    assert found(table.read()) == set()
+    table.replace(frame((2001, "a"), (None, "b"), (2002, "c")))
+    open_query = table.read()
+    version = table.stage(frame((2001, "x"), (None, "y")))
+    assert found(table.read()) == {(2001, "a"), (None, "b"), (2002, "c")}, "rows that are only staged, as after a stopped write, don't count"
+    table.publish(version)
+    assert found(table.read()) == {(2001, "x"), (None, "y"), (2002, "c")}
+    assert found(open_query) == {(2001, "a"), (None, "b"), (2002, "c")}, "a query that has started can finish"
+    table.replace(frame())
+    assert found(table.read()) == {(2001, "x"), (None, "y"), (2002, "c")}
+
+
+def test_jobs_on_empty_tables_return_nothing(spark, tmp_path):
+    stored, docs = stored_table(spark, []), spark.createDataFrame([], EXPORT_DOCS_DDL)
+    assert files.parquet_conversion(spark, stored, str(tmp_path / "a")).collect() == []
+    assert files.file_compaction(spark, stored, str(tmp_path / "b")).collect() == []
+    assert files.partition_overwrite(spark, stored, docs, str(tmp_path / "c")).collect() == []
 
 
 def stored_table(spark, rows):
