@@ -21,6 +21,7 @@ from measure_lake.plans import catalog as C
 from measure_lake.plans import exports as X
 from measure_lake.plans import files as FL
 from measure_lake.plans import loads as L
+from measure_lake.plans import named_columns, publishing, revisions, stored_repair
 from measure_lake.plans import reports as R
 from measure_lake.schema import (
     DEFAULT_FROM_YEAR,
@@ -199,6 +200,25 @@ def reload_idempotence(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_by_column_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load exports by the column names sent with them, so moved and extra columns do no harm."""
+    table = named_columns.ingest_by_column_name(
+        spark, _docs(spark, tables_dir), read_table(spark, tables_dir, "export_columns"), new_work_dir(spark, "named-columns")
+    )
+    return table.select(*[c for c in LOADED_COLUMNS if c != "row_index"])
+
+
+def publish_checked_years(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Publish each export's years unless they lost much of their data; the decision for every export and year."""
+    decisions = publishing.publish_checked_years(spark, _docs(spark, tables_dir), new_work_dir(spark, "checked-years"), min_share)
+    return decisions.select("export_id", "year", "usable_rows", "published", "previous_export_id")
+
+
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the seven reports that a load changed, with its value before and after."""
+    return revisions.report_revisions(L.load_rows(_docs(spark, tables_dir)), new_work_dir(spark, "revisions"))
+
+
 def append_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every valid export's rows under fresh file names and return the table."""
     root = new_work_dir(spark, "appended")
@@ -234,6 +254,11 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stored_files")
 
 
+def repair_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest load of each stored directory as a typed table, with comma-split fields joined again."""
+    return stored_repair.repair_stored_table(spark, _stored(spark, tables_dir), _files(spark, tables_dir), new_work_dir(spark, "repaired"))
+
+
 def typed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.typed_values(_stored(spark, tables_dir))
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from measure_lake.functions import parse_number, parse_year
 from measure_lake.operators.numbering import number_rows
 from measure_lake.operators.snapshots import year_winners
-from measure_lake.schema import LOADED_COLUMNS, LOADED_DDL, ROW_WIDTH
+from measure_lake.schema import FIELDS, LOADED_COLUMNS, LOADED_DDL, ROW_WIDTH
 from measure_lake.sinks.files import append_partitions, read_if_exists, staged_rows
 from measure_lake.sinks.year_table import YearTable
-from measure_lake.sources.envelopes import export_rows
+from measure_lake.sources.envelopes import classify_exports, export_rows
 
 
 def load_rows(docs: DataFrame) -> DataFrame:
@@ -41,9 +41,29 @@ def load_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def loaded_table(spark: SparkSession, table_root: str) -> YearTable:
-    """The loaded table; its log keeps the export that each year comes from."""
-    return YearTable(spark, table_root, LOADED_DDL, "win_fetched_at timestamp, win_export_id bigint")
+def checked_rows(docs: DataFrame) -> DataFrame:
+    """Every data element of exports as a typed row, and why rows or whole exports are set aside, in one parse.
+
+    ``docs`` holds exports with ``n_columns``, the number of cells in a row, and
+    ``places``, the cell position of each field (NULL if unknown); its other
+    columns are carried along. ``reason`` is that of an invalid export,
+    ``columns`` for an export without places, ``width`` for a row of another
+    number of cells, else NULL. An export that is set aside has one row.
+    """
+    carried = [c for c in docs.columns if c not in ("export_id", "http_status", "body", "source_url", "landed_at", "n_columns", "places")]
+    refused = F.coalesce("reason", F.when(F.col("places").isNull(), F.lit("columns")))
+    known = classify_exports(docs).withColumn("refused", refused).withColumn("rows", F.when(refused.isNull(), F.col("rows")))
+    rows = known.select("export_id", *carried, "n_columns", "places", "refused", F.posexplode_outer("rows").alias("row_pos", "cells")).where("row_pos is not null or refused is not null")
+    fits = F.coalesce(F.array_size("cells") == F.col("n_columns"), F.lit(False))
+    fields = [F.when(fits, F.get("cells", F.get("places", F.lit(i)))).alias("value_raw" if f == "value" else f) for i, f in enumerate(FIELDS)]
+    named = rows.select("export_id", *carried, F.col("row_pos").cast("int").alias("row_pos"), F.coalesce("refused", F.when(~fits, F.lit("width"))).alias("reason"), *fields)
+    return named.withColumn("value", parse_number("value_raw")).withColumn("year", parse_year("report_year"))
+
+
+def loaded_table(spark: SparkSession, table_root: str, carried: str = "") -> YearTable:
+    """The loaded table, with further columns if ``carried`` names them; its log keeps the export that each year comes from."""
+    columns = LOADED_DDL + (f", {carried}" if carried else "")
+    return YearTable(spark, table_root, columns, "win_fetched_at timestamp, win_export_id bigint")
 
 
 def newer_years(spark: SparkSession, rows: DataFrame, table_root: str | None) -> DataFrame:
@@ -102,24 +122,35 @@ def apply_rows(
     so a load that was interrupted anywhere before does all its work when it is
     run again.
     """
-    table = loaded_table(spark, table_root)
     # Parsed once, into files that outlive an executor: the winners and the selected rows are read from them.
     with staged_rows(rows, f"{table_root}/_staged") as staged:
-        newer = spark.createDataFrame(
-            newer_years(spark, staged, table_root).select(F.col("year").cast("int"), "win_fetched_at", "win_export_id").collect(),
-            "year int, win_fetched_at timestamp, win_export_id bigint",
-        )
-        numbered = number_rows(select_winning_rows(staged, newer), ["export_id", "year"], "row_pos")
-        version = table.stage(numbered.select(*LOADED_COLUMNS, "fetched_at"))
+        return apply_staged(spark, staged, table_root, after_replace)
+
+
+def apply_staged(
+    spark: SparkSession,
+    rows: DataFrame,
+    table_root: str,
+    after_replace: Callable[[DataFrame, DataFrame], None] | None = None,
+    carried: str = "",
+) -> DataFrame:
+    """:func:`apply_rows` for rows that are cheap to read several times; ``carried`` declares further columns to keep."""
+    table = loaded_table(spark, table_root, carried)
+    newer = spark.createDataFrame(
+        newer_years(spark, rows, table_root).select(F.col("year").cast("int"), "win_fetched_at", "win_export_id").collect(),
+        "year int, win_fetched_at timestamp, win_export_id bigint",
+    )
+    numbered = number_rows(select_winning_rows(rows, newer), ["export_id", "year"], "row_pos")
+    version = table.stage(numbered.select(*table.names))
     if after_replace is not None:
         after_replace(newer, table.staged(version))
     table.publish(version, newer)
     return newer
 
 
-def read_loaded(spark: SparkSession, table_root: str) -> DataFrame:
+def read_loaded(spark: SparkSession, table_root: str, carried: str = "") -> DataFrame:
     """The loaded measurement table as it stands now."""
-    return loaded_table(spark, table_root).read()
+    return loaded_table(spark, table_root, carried).read()
 
 
 def read_appended(spark: SparkSession, table_root: str) -> DataFrame:

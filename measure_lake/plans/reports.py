@@ -14,7 +14,7 @@ reaches the Parquet scan as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from measure_lake.functions import is_usable, parse_number
@@ -26,6 +26,7 @@ from measure_lake.schema import (
     OZONE_PERSON_DAYS,
     PM25_PERSON_DAYS,
 )
+from measure_lake.sinks.files import staged_rows
 
 
 def typed_measurements(stored: DataFrame) -> DataFrame:
@@ -209,9 +210,9 @@ SUITE = [
 LONG_COLUMNS = ["year", "state_name", "county_name", "measure_name"]
 
 
-def to_long_form(name: str, report: DataFrame, value_column: str) -> DataFrame:
-    """One report's rows as ``report, year, state_name, county_name, measure_name, value``."""
-    cols = [F.lit(name).alias("report")]
+def to_long_form(name: str, report: DataFrame, value_column: str, carried: list[str] | None = None) -> DataFrame:
+    """One report's rows as ``report, year, state_name, county_name, measure_name, value``, behind ``carried`` columns."""
+    cols = [*(carried or []), F.lit(name).alias("report")]
     types = {"year": "int"}
     for c in LONG_COLUMNS:
         if c in report.columns:
@@ -222,30 +223,63 @@ def to_long_form(name: str, report: DataFrame, value_column: str) -> DataFrame:
     return report.select(*cols)
 
 
-def suite_reports(m: DataFrame) -> list[tuple[str, DataFrame, str]]:
-    """The seven reports with default parameters, in order."""
-    return [(name, fn(m), value_col) for name, fn, value_col in SUITE]
+# What the seven reports group by and select, and the measure's partial results they merge.
+SUITE_ROWS = {
+    "yearly_total": (["year", "measure_name"], {"measure": OZONE_DAYS}),
+    "yearly_max_since": (["year", "measure_name"], {"measure": OZONE_DAYS, "from_year": DEFAULT_FROM_YEAR}),
+    "state_max": (["state_name"], None),
+    "year_state_average": (["year", "state_name"], {"measure": PM25_PERSON_DAYS}),
+    "state_totals": (["state_name"], {"measure": OZONE_DAYS}),
+    "state_average": (["state_name"], {"measure": OZONE_PERSON_DAYS, "state": DEFAULT_STATE}),
+    "county_min": (["year", "state_name", "county_name"], {"measure": OZONE_DAYS}),
+}
+
+PARTIALS_DDL = (
+    "year int, state_name string, county_name string, measure_name string, "
+    "total_value double, n_values bigint, min_value double, max_value double"
+)
+
+
+def partial_results(m: DataFrame, more_keys: list[str] | None = None) -> DataFrame:
+    """Sum, count and extremes per year, state, county and measure: all that the seven reports need of ``m``."""
+    return m.groupBy(*(more_keys or []), *LONG_COLUMNS).agg(
+        F.sum("value").alias("total_value"),
+        F.count("value").alias("n_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
 
 
-def run_report_suite(spark, m: DataFrame, out_root: str) -> DataFrame:
-    """Run the seven reports in order, store each under ``out_root/<name>``, return them long.
+def merge_partials(name: str, partials: DataFrame, value_column: str, more_keys: list[str] | None = None) -> DataFrame:
+    """One of the seven reports from partial results. A mean over years is a mean over rows."""
+    keys, wanted = SUITE_ROWS[name]
+    merged = {
+        "total_value": F.sum("total_value"),
+        "min_value": F.min("min_value"),
+        "max_value": F.max("max_value"),
+        "avg_value": F.try_divide(F.sum("total_value"), F.sum("n_values")),
+    }[value_column]
+    rows = partials if wanted is None else select_rows(partials, **wanted)
+    return rows.groupBy(*(more_keys or []), *keys).agg(merged.alias(value_column))
 
-    Each report is written before the next one starts, so a failure stops
-    the suite and leaves nothing stored after it.  The typed input is
-    persisted across the seven reports, which all read it.
+
+def store_reports(spark: SparkSession, partials: DataFrame, out_root: str) -> DataFrame:
+    """Store the seven reports, in order, under ``out_root/<name>`` and return them in long form.
+
+    Each report is written before the next one starts, so a failure stops the
+    suite and leaves nothing stored after it.
     """
-    from pyspark import StorageLevel
-
-    m = m.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, report, value_col in suite_reports(m):
-            to_long_form(name, report, value_col).write.mode("overwrite").parquet(
-                f"{out_root}/{name}"
-            )
-    finally:
-        m.unpersist()
-    parts = [spark.read.parquet(f"{out_root}/{name}") for name, _, _ in SUITE]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, _, value_column in SUITE:
+        to_long_form(name, merge_partials(name, partials, value_column), value_column).write.mode("overwrite").parquet(f"{out_root}/{name}")
+    return stored_reports(spark, out_root)
+
+
+def stored_reports(spark: SparkSession, out_root: str) -> DataFrame:
+    """The seven reports as they are stored, in long form."""
+    return spark.read.schema("report string, year int, state_name string, county_name string, measure_name string, value double").parquet(*[f"{out_root}/{name}" for name, _, _ in SUITE])
+
+
+def run_report_suite(spark: SparkSession, m: DataFrame, out_root: str) -> DataFrame:
+    """Run and store the seven reports over ``m``, which is read once."""
+    with staged_rows(partial_results(m), f"{out_root}/_partials") as partials:
+        return store_reports(spark, partials, out_root)

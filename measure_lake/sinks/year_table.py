@@ -30,6 +30,7 @@ class YearTable:
     def __init__(self, spark: SparkSession, root: str, columns: str, facts: str = ""):
         self.spark, self.root, self.columns = spark, root.rstrip("/"), columns
         self.log_root = f"{self.root}/_years"
+        self.names = spark.createDataFrame([], columns).columns
         self.log_ddl = LOG_DDL + (f", {facts}" if facts else "")
 
     def current(self) -> DataFrame:
@@ -39,11 +40,10 @@ class YearTable:
         return log.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
 
     def _read(self, places: list[tuple[str, int | None]]) -> DataFrame:
-        names = self.spark.createDataFrame([], self.columns).columns
         if not places:
             return self.spark.createDataFrame([], self.columns)
         paths = [f"{self.root}/version={version}/year={NULL_YEAR if year is None else year}" for version, year in places]
-        return self.spark.read.schema(self.columns).option("basePath", self.root).parquet(*paths).select(*names, "_metadata")
+        return self.spark.read.schema(self.columns).option("basePath", self.root).parquet(*paths).select(*self.names, "_metadata")
 
     def read(self, with_files: bool = False) -> DataFrame:
         """The rows of all years as they stand now; ``with_files`` adds ``_file``, the file of each row."""

@@ -11,7 +11,8 @@ and, per micro-batch:
    by a newer snapshot, so late, older exports change nothing;
 3. recomputes per-(year, state) totals of the watched measure for exactly the
    years that were replaced, replacing those year partitions;
-4. optionally recomputes and stores the seven reports over the loaded table.
+4. optionally keeps partial results of the seven reports, for the replaced years
+   only, and stores the reports that follow from those of all years.
 
 Every step replaces what it writes, keyed by batch or by year, so a batch
 that is run again after a failure or restart leaves the same state: the
@@ -30,6 +31,7 @@ from measure_lake.plans.exports import _reasons
 from measure_lake.plans.loads import apply_exports, read_loaded
 from measure_lake.schema import EXPORT_DOCS_DDL, OZONE_DAYS
 from measure_lake.sinks.files import read_if_exists, replace_partitions
+from measure_lake.sinks.year_table import YearTable
 from measure_lake.sources.envelopes import classify_exports, name_cells, unnest_rows
 
 QUARANTINE_DDL = (
@@ -69,6 +71,7 @@ class ExportLoad:
         self.table_root = f"{out_root}/table"
         self.quarantine_root = f"{out_root}/quarantine"
         self.totals_root = f"{out_root}/year_state_totals"
+        self.partials_root = f"{out_root}/partial_results"
         self.reports_root = f"{out_root}/reports"
         self.measure = measure
         self.refresh_reports = refresh_reports
@@ -82,11 +85,21 @@ class ExportLoad:
                 self.quarantine_root,
                 partition_by="batch_id",
             )
-            apply_exports(spark, batch, self.table_root, self._refresh_totals)
+            apply_exports(spark, batch, self.table_root, self._refresh_derived)
         finally:
             batch.unpersist()
         if self.refresh_reports:
-            R.run_report_suite(spark, read_loaded(spark, self.table_root), self.reports_root)
+            R.store_reports(spark, self.partials(spark).read(), self.reports_root)
+
+    def partials(self, spark: SparkSession) -> YearTable:
+        """What the reports need of each year."""
+        return YearTable(spark, self.partials_root, R.PARTIALS_DDL)
+
+    def _refresh_derived(self, replaced: DataFrame, rows: DataFrame) -> None:
+        """Recompute what is kept per year, for the replaced years only, from their new rows."""
+        self._refresh_totals(replaced, rows)
+        if self.refresh_reports:
+            self.partials(rows.sparkSession).replace(R.partial_results(rows))
 
     def _refresh_totals(self, replaced: DataFrame, rows: DataFrame) -> None:
         """Recompute (year, state) totals of the watched measure for the replaced years from their new rows."""
@@ -151,11 +164,7 @@ def state_totals(spark: SparkSession, out_root: str) -> DataFrame:
 
 def stored_reports(spark: SparkSession, out_root: str) -> DataFrame:
     """The seven reports as stored after the last batch, in long form."""
-    parts = [spark.read.parquet(f"{out_root}/reports/{name}") for name, _, _ in R.SUITE]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return R.stored_reports(spark, f"{out_root}/reports")
 
 
 # --- Landing windows -----------------------------------------------------------
