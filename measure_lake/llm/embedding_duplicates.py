@@ -4,7 +4,10 @@ Each table projects the unit vectors at random to 16 dimensions, and each half
 is rounded to its nearest point of the E8 lattice, the densest packing in eight
 dimensions. A vector goes into the cell of its two points, and into the
 neighbouring cells that it lies closest to. Vectors that share a cell are
-candidates; a link needs a cosine of 0.9 or more in double precision.
+candidates. Of these, the signs of 512 random projections tell apart those that are
+only somewhat alike: at a cosine of 0.9 two vectors differ in 74 signs on average,
+and in more than 106 about once in 20,000 times. A link needs a cosine of 0.9 or
+more in double precision.
 """
 
 from __future__ import annotations
@@ -15,15 +18,17 @@ from itertools import combinations, product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.links import link_buckets, shared_buckets
 from measure_lake.llm.tidy import checkpointed
 
 MIN_COSINE = 0.9
-TABLES, PROBES, SCALE = 12, 6, 0.55
+TABLES, PROBES, SCALE = 14, 6, 0.6
 BLOCK = 2048
+SIGNS, MAX_WRONG_SIGNS = 512, 106
+PARTS = [f"p{k}" for k in range(SIGNS // 64)]
 
 #: The 240 shortest vectors of E8: two entries of +-1, or eight of +-1/2 with an even number of minus signs.
 NEIGHBOURS = np.array(
@@ -68,27 +73,56 @@ def cell_keys(unit: np.ndarray, table: int) -> np.ndarray:
     return np.stack([mix(*halves), *[mix(p, halves[1]) for p in steps[0]], *[mix(halves[0], p) for p in steps[1]]], axis=1)
 
 
+def unit_vectors(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(places, unit vectors) for the vectors of each width; sizes that a square would overflow are no matter."""
+    widths, values = np.diff(column.offsets.to_numpy()), column.flatten().to_numpy(zero_copy_only=False)
+    starts = column.offsets.to_numpy()[:-1] - column.offsets[0].as_py()
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        x = values[starts[at, None] + np.arange(width)]
+        x = x / np.abs(x).max(axis=1, keepdims=True)
+        yield at, x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _hash_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["id"].to_numpy(zero_copy_only=False)
-        vectors = batch["vector"].to_pylist()
-        widths = np.array([len(v) for v in vectors])
-        for width in np.unique(widths):
-            at = np.flatnonzero(widths == width)
-            unit = np.array([vectors[i] for i in at], dtype=np.float64)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        for at, unit in unit_vectors(batch["vector"]):
             for table in range(TABLES):
                 keys = cell_keys(unit, table)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(ids[at], keys.shape[1]))], ["key", "id"])
 
 
+def sign_parts(unit: np.ndarray) -> np.ndarray:
+    """(rows, 8) integers with the signs of 512 random projections."""
+    width = unit.shape[1]
+    signs = unit @ np.random.default_rng([SIGNS, width]).normal(size=(width, SIGNS)) > 0
+    return np.packbits(signs, axis=1).view(np.int64)
+
+
+def _add_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = np.zeros((len(batch), len(PARTS)), dtype=np.int64)
+        for at, unit in unit_vectors(batch["vector"]):
+            parts[at] = sign_parts(unit)
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, parts.T)], [*batch.schema.names, *PARTS])
+
+
+def _may_link(a: Column, b: Column) -> Column:
+    wrong = [F.bit_count(a[part].bitwiseXOR(b[part])) for part in PARTS]
+    return sum(wrong[1:], wrong[0]) <= MAX_WRONG_SIGNS
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        links = []
-        for a, b in zip(batch["a_vector"].to_pylist(), batch["b_vector"].to_pylist(), strict=True):
-            x, y = np.array(a, dtype=np.float64), np.array(b, dtype=np.float64)
-            links.append(len(x) == len(y) and x @ y >= MIN_COSINE * np.sqrt((x @ x) * (y @ y)))
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(links, pa.bool_()))
+        linked = np.zeros(len(batch), dtype=bool)
+        others = {x.shape[1]: (at, x) for at, x in unit_vectors(batch["b_vector"])}
+        for at, x in unit_vectors(batch["a_vector"]):
+            if x.shape[1] in others:
+                b_at, y = others[x.shape[1]]
+                both, i, j = np.intersect1d(at, b_at, assume_unique=True, return_indices=True)
+                linked[both] = np.einsum("ij,ij->i", x[i], y[j]) >= MIN_COSINE
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked))
 
 
 def _count_links(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -96,8 +130,7 @@ def _count_links(blocks: pd.DataFrame) -> pd.DataFrame:
     left, right = blocks[blocks["counted"]], blocks[~blocks["counted"]]
     if left.empty or right.empty:
         return pd.DataFrame({"id": [], "n": []})
-    x, y = (np.stack(f["vector"].to_numpy()).astype(np.float64) for f in (left, right))
-    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+    ((_, x),), ((_, y),) = (unit_vectors(pa.array(f["vector"], pa.list_(pa.float64()))) for f in (left, right))
     return pd.DataFrame({"id": left["id"], "n": (x @ y.T >= MIN_COSINE) @ right["copies"].to_numpy()})
 
 
@@ -114,14 +147,15 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
     # Equal vectors have equal links: the smallest id stands for all.
-    firsts = checkpointed(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"))
+    firsts = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies")
+    firsts = checkpointed(firsts.mapInArrow(_add_signs, f"id long, vector array<double>, copies long, {', '.join(f'{p} long' for p in PARTS)}"))
     buckets = firsts.select("id", "vector").mapInArrow(_hash_cells, "key long, id long").distinct()
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (firsts.select(F.col("id").alias(s), F.col("vector").alias(f"{s}_vector")) for s in "ab")
         return pairs.join(a, "a").join(b, "b").select("a", "b", "a_vector", "b_vector").mapInArrow(_confirm, "a long, b long")
 
-    groups = checkpointed(link_buckets(shared_buckets(buckets), check))
+    groups = checkpointed(link_buckets(shared_buckets(buckets), check, firsts.select("id", F.struct(*PARTS).alias("fact")), _may_link))
     # Within a group all links are counted, block by block; only counts leave a task.
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = groups.join(sizes, "component").join(firsts, "id").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
