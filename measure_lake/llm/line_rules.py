@@ -37,6 +37,8 @@ def _repeated_words(items: Column) -> Column:
     return F.when(F.size(items) > WINDOW, let(windows, of_keys)).otherwise(F.lit(0)).cast("long")
 
 
+#: What tells rows apart that share an id, or have none: host, and hash of the text.
+ROW = ["doc_id", "host", "body"]
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -65,11 +67,11 @@ def text_facts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
-    """The lines (doc_id, at, chars) found in more than max_documents documents of their host with distinct texts."""
+    """The lines (ROW, at, chars) found in more than max_documents documents of their host with distinct texts."""
     each = facts.select("host", "doc_id", "body", F.posexplode("lines").alias("at", "line")).where("line.full")
     keyed = each.select("host", "doc_id", "body", "at", "line.key", "line.chars")
     above = keyed.groupBy("host", "key").agg(F.count_distinct("body").alias("n")).where(F.col("n") > max_documents).select("host", "key")
-    return keyed.join(above, ["host", "key"], "left_semi").select("doc_id", "at", "chars").distinct()
+    return keyed.join(above, ["host", "key"], "left_semi").select(*ROW, "at", "chars").distinct()
 
 
 def judge_documents(
@@ -85,15 +87,18 @@ def judge_documents(
     base_failed: under 20 words, or over 30 % of the words in repeated
     8-word windows. kept: not base_failed, and at least min_left of the words'
     characters stay once the lines above the host's limit are taken out.
-    frequent_at: positions of those lines. A null or empty text fails; rows
-    that share an id share the lines taken out; a null host is a host of its own.
+    frequent_at: positions of those lines; host and body: the row's host and the
+    hash of its text. A null or empty text fails; texts of any length are read
+    whole; rows that share an id, or have none, are judged one by one; a null
+    host is a host of its own.
     """
     facts = text_facts(docs, id_col, text_col, host_col).checkpoint()
-    gone = frequent_lines(facts, max_documents).groupBy("doc_id").agg(F.sum("chars").alias("gone_chars"), F.collect_set("at").alias("frequent_at")).withColumnRenamed("doc_id", "gone_id")
-    counts = facts.select(COUNTS)
+    gone = frequent_lines(facts, max_documents).groupBy(*[F.col(c).alias(f"gone_{c}") for c in ROW]).agg(F.sum("chars").alias("gone_chars"), F.collect_set("at").alias("frequent_at"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     left = F.col("word_chars") * (1 - min_left) >= F.coalesce("gone_chars", F.lit(0))
-    return counts.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select(*COUNTS, failed.alias("base_failed"), (~failed & left).alias("kept"), "frequent_at")
+    same = F.col("doc_id").eqNullSafe(F.col("gone_doc_id")) & (F.col("host") == F.col("gone_host")) & (F.col("body") == F.col("gone_body"))
+    judged = facts.select(*COUNTS, "host", "body").join(gone, same, "left")
+    return judged.select(*COUNTS, failed.alias("base_failed"), (~failed & left).alias("kept"), "frequent_at", "host", "body")
 
 
 def drop_positions(text: Column, positions: Column) -> Column:
@@ -108,7 +113,8 @@ def drop_positions(text: Column, positions: Column) -> Column:
 
 def apply_rules(docs: DataFrame, **options) -> DataFrame:
     """The documents that pass, without the lines above their host's limit; columns as in docs."""
-    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    kept = judge_documents(docs, **options).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("frequent_at").alias("_frequent_at")).dropDuplicates(["_kept_id"])
-    joined = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]))
+    id_col, text_col, host_col = (options.get(f"{c}_col", name) for c, name in (("id", "doc_id"), ("text", "text"), ("host", "source")))
+    kept = judge_documents(docs, **options).where("kept").select(*[F.col(c).alias(f"_{c}") for c in ROW], F.col("frequent_at").alias("_frequent_at")).dropDuplicates([f"_{c}" for c in ROW])
+    host, body = F.coalesce(docs[host_col], F.lit("")), F.xxhash64(F.coalesce(docs[text_col], F.lit("")))
+    joined = docs.join(kept, docs[id_col].eqNullSafe(kept["_doc_id"]) & (host == kept["_host"]) & (body == kept["_body"]))
     return joined.select(*[drop_positions(docs[c], F.col("_frequent_at")).alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -46,7 +46,8 @@ def remove_boilerplate(
     A text found whole on min_sites sites or more is one page that was copied,
     for document dedup to judge: it loses only those of the lines that
     min_sites distinct texts or more share. A null or empty text stays as it
-    is; a null site is a site of its own; rows that share an id lose the same lines. A column
+    is; a null site is a site of its own; rows that share an id, or have none,
+    each lose their own lines. Texts of any length are read whole. A column
     n_removed_lines of docs is replaced.
     """
     keyed = _site_lines(docs, id_col, text_col, site_col)
@@ -54,7 +55,7 @@ def remove_boilerplate(
     copied = found.groupBy("page").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("page", F.lit(True).alias("copied"))
     own = found.groupBy("key").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") < min_sites).select("key", F.lit(True).alias("own"))
     boilerplate = found.join(copied, "page", "left").join(own, "key", "left").where("copied is null or own is null")
-    gone = boilerplate.groupBy("line_id").agg(F.collect_set("at").alias("_at")).withColumnRenamed("line_id", "_line_id")
-    joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_line_id"]), "left")
+    gone = boilerplate.groupBy(F.col("line_id").alias("_line_id"), F.col("page").alias("_page")).agg(F.collect_set("at").alias("_at"))
+    joined = docs.join(gone, docs[id_col].eqNullSafe(gone["_line_id"]) & (F.xxhash64(docs[text_col]) == gone["_page"]), "left")
     kept = [drop_positions(docs[c], F.col("_at")).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "n_removed_lines"]
-    return joined.select(*kept, F.coalesce(F.size("_at"), F.lit(0)).alias("n_removed_lines"))
+    return joined.select(*kept, F.coalesce(F.array_size("_at"), F.lit(0)).alias("n_removed_lines"))

@@ -83,7 +83,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(shingles))
             prints.append(_print(shingles))
             signed.append(signature(shingles) if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signed, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "print", "signature"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["body"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signed, pa.list_(pa.int32()))], ["doc_id", "body", "n_shingles", "print", "signature"])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,39 +118,51 @@ def _may_link(a: Column, b: Column) -> Column:
     return sizes & (sum(wrong[1:], wrong[0]) <= MAX_SKETCH_DISTANCE)
 
 
-def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The near-duplicate group of each row: doc_id, n_shingles, component_id, kept.
-
-    component_id is the smallest id that links of similarity 0.75 or more lead
-    to; kept marks the document with that id. Texts that are null, empty or
-    without words link with nothing. Rows with a null id are kept and link
-    with nothing; rows that share an id share a group.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, body (hash of the text), n_shingles and component_id for each row."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = checkpointed(rows.mapInArrow(_sign, "doc_id long, n_shingles long, print binary, signature array<int>"))
-    # Documents with equal shingle sets stand or fall together: the smallest id stands for all.
+    signed = rows.withColumn("body", F.xxhash64("text")).mapInArrow(_sign, "doc_id long, body long, n_shingles long, print binary, signature array<int>")
+    sketches = checkpointed(signed)
+    # Documents with equal shingle sets stand or fall together: the row with the smallest id stands for all.
     usable = sketches.where("print is not null and doc_id is not null")
     same = usable.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    firsts = usable.join(same, "print").where("doc_id = first_id").select(F.col("doc_id").alias("id"), "print", "n_shingles", "signature").dropDuplicates(["id"])
+    firsts = usable.join(same, "print").where("doc_id = first_id").select(F.xxhash64("print").alias("id"), "first_id", "n_shingles", "signature").dropDuplicates(["id"])
     buckets = firsts.select("id", F.explode(chunk_keys(F.col("signature"))).alias("key")).select("key", "id")
     shared = shared_buckets(buckets)
-    texts = rows.join(shared.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
-    texts = checkpointed(texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}"))
+    wanted = firsts.join(shared.select("id").distinct(), "id", "left_semi").select("id", "first_id", F.col("n_shingles").alias("n"))
+    texts = rows.join(wanted.select("first_id").distinct(), F.col("doc_id") == F.col("first_id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
+    texts = texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}")
+    texts = checkpointed(texts.select(F.xxhash64("print").alias("id"), "text", *PARTS))
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text")) for name in "ab")
         return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long")
 
-    facts = texts.drop("text").join(firsts.select("id", "print", F.col("n_shingles").alias("n")), ["id", "print"]).dropDuplicates(["id"]).select("id", F.struct("n", *PARTS).alias("fact"))
-    groups = link_buckets(shared, check, facts, _may_link)
-    # A group's smallest id is among its first documents, so it holds for their copies too.
-    member = usable.select("doc_id", "print").join(same, "print").join(groups, F.col("first_id") == F.col("id"), "left")
-    member = member.groupBy(F.col("doc_id").alias("member_id")).agg(F.min(F.coalesce("component", "first_id")).alias("component"))
-    found = sketches.join(member, F.col("doc_id") == F.col("member_id"), "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    facts = texts.drop("text").join(wanted.select("id", "n"), "id").dropDuplicates(["id"]).select("id", F.struct("n", *PARTS).alias("fact"))
+    groups = link_buckets(shared, check, facts, _may_link).join(wanted.select("id", "first_id"), "id")
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = groups.join(smallest, "component").select("id", "component_id")
+    by_print = same.join(linked, F.xxhash64("print") == F.col("id"), "left").select(F.col("print").alias("_print"), F.coalesce("component_id", "first_id").alias("component_id"))
+    found = sketches.join(by_print, F.col("print") == F.col("_print"), "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return found.select("doc_id", "body", "n_shingles", component.alias("component_id"))
+
+
+def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The near-duplicate group of each row: doc_id, n_shingles, component_id, kept.
+
+    component_id is the smallest id that links of similarity 0.75 or more lead
+    to; kept marks the document with that id. Texts that are null, empty or
+    without words link with nothing, nor do rows with a null id, whose group is
+    null too. Texts of any length are read whole; rows that share an id are
+    grouped by their own texts. Other columns are ignored.
+    """
+    return _grouped(docs, id_col, text_col).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs with one document of each near-duplicate group, the one with the smallest id."""
-    gone = group_near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
+    """docs with one document of each near-duplicate group, the one with the smallest id; rows equal in id and text count once."""
+    gone = _grouped(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias("_gone_id"), F.col("body").alias("_gone_body")).distinct()
+    keyed = docs.withColumn("_body", F.xxhash64(text_col))
+    left = keyed.join(gone, (keyed[id_col] == gone["_gone_id"]) & (keyed["_body"] == gone["_gone_body"]), "left_anti")
+    return left.dropDuplicates([id_col, "_body"]).drop("_body")

@@ -117,6 +117,30 @@ def test_boilerplate_goes_whatever_its_share(spark):
     assert found == {i: t.split("\n")[1] for i, t, _ in [*short, *copies]}
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_rows_that_share_an_id_keep_their_own_text(spark, shared_id):
+    """Of the two rows with one id, only the first holds the notice that many pages share."""
+    rng = random.Random(11)
+    notice, bodies = sentence(rng, 10), [sentence(rng, 40) for _ in range(14)]
+    pages = [(100 + i, f"{notice}\n{bodies[i]}", f"s{i}") for i in range(12)]
+    both = [(shared_id, f"{notice}\n{bodies[12]}", "s0"), (shared_id, f"{bodies[13]}\n{bodies[0]}", "s0")]
+    expected = {bodies[12], both[1][1]}
+    own = lambda df: {r["text"] for r in df.collect() if r["doc_id"] == shared_id}
+    assert own(line_spread.remove_boilerplate(frame(spark, pages + both))) == expected
+    one_host = [(i, text, "h") for i, text, _ in pages + both]
+    assert own(line_rules.apply_rules(frame(spark, one_host), max_documents=10)) == expected
+
+
+def test_near_copies_of_texts_that_share_an_id_are_found(spark):
+    rng = random.Random(12)
+    first, second, other = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, first, "s"), (1, second, "s"), (5, second + " end", "s"), (3, second.upper() + " stop", "s"), (8, other, "s"), (8, other, "s")]
+    groups = sorted((r["doc_id"], r["component_id"]) for r in near_duplicates.group_near_duplicates(frame(spark, rows)).collect())
+    assert groups == [(1, 1), (1, 1), (3, 1), (5, 1), (8, 8), (8, 8)]
+    left = near_duplicates.drop_near_duplicates(frame(spark, rows))
+    assert sorted(r["text"] for r in left.collect()) == sorted([first, second, other])
+
+
 def test_shards_are_level_and_move_little(spark):
     docs = frame(spark, [*((i, f"t{i}", "s") for i in range(3000)), (7, None, None), (None, "", None)])
     placed = {n: ring_shards.assign_shards(spark, docs, n_shards=n).collect() for n in (8, 9)}
