@@ -23,7 +23,8 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-3,
     the expected tokens of each domain over all documents, and moves every
     document's rate against the misses of its domains; rates below 0 become 0.
     Rounds end when the misses no longer change: at 0, or where the targets
-    can't be met, at the least squares. All documents start at 1, so the misses so far give a document's rate, and
+    can't be met, at the least squares; an error is raised if they still do after
+    max_rounds. All documents start at 1, so the misses so far give a document's rate, and
     nothing but one number for each domain and round passes through the driver.
     """
     domains = range(len(targets))
@@ -45,6 +46,8 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-3,
             break
         misses.append(miss)
         last = miss
+    else:
+        raise RuntimeError(f"the rates haven't settled after {max_rounds} rounds: {last}")
     return rate
 
 
