@@ -170,9 +170,9 @@ def append_exports(docs: DataFrame, table_root: str) -> None:
 
     Nothing is replaced; loading the same exports twice doubles their rows.
     """
-    rows = load_rows(docs)
-    numbered = number_rows(rows, ["export_id", "year"], "row_pos")
-    append_partitions(numbered.select(*LOADED_COLUMNS, "fetched_at"), table_root)
+    with staged_rows(load_rows(docs), f"{table_root}/_staged") as rows:
+        numbered = number_rows(rows, ["export_id", "year"], "row_pos")
+        append_partitions(numbered.select(*LOADED_COLUMNS, "fetched_at"), table_root)
 
 
 _KEYED_SCHEMA = (

@@ -27,18 +27,18 @@ _OPTIONS = {
 }
 
 
-def _parse(docs: DataFrame, name: str, data_type: str, needed: Column) -> DataFrame:
-    """Add ``name``: the body's struct with ``data`` as ``data_type``, NULL unless it is one complete object.
+def _parse(docs: DataFrame, text: str, needed: Column, types: dict[str, str]) -> DataFrame:
+    """Add, for each name in ``types``, the struct in ``text`` with ``data`` as that type, NULL unless it is one complete object.
 
     Spark's reader ignores text after the first value, so the body is read as
     the only element of a list that something follows.  The parse comes out of
     an explode, which the optimizer doesn't repeat for every later use.
     """
-    wrapped = F.concat(F.lit('{"b":['), F.col("body"), F.lit('],"end":1}'))
-    schema = f"b array<struct<data: {data_type}>>, end int, _corrupt string"
-    parsed = docs.select("*", F.explode(F.array(F.when(needed, F.from_json(wrapped, schema, _OPTIONS)))).alias("_p"))
-    whole = F.col("_p._corrupt").isNull() & (F.col("_p.end") == 1) & (F.size("_p.b") == 1)
-    return parsed.withColumn(name, F.when(whole, F.get("_p.b", F.lit(0)))).drop("_p")
+    wrapped = F.concat(F.lit('{"b":['), F.col(text), F.lit('],"end":1}'))
+    read = [F.from_json(wrapped, f"b array<struct<data: {t}>>, end int, _corrupt string", _OPTIONS).alias(name) for name, t in types.items()]
+    parsed = docs.select("*", F.explode(F.array(F.when(needed, F.struct(*read)))).alias("_p"))
+    whole = lambda name: F.col(f"_p.{name}._corrupt").isNull() & (F.col(f"_p.{name}.end") == 1) & (F.size(f"_p.{name}.b") == 1)
+    return parsed.select(*docs.columns, *[F.when(whole(name), F.get(f"_p.{name}.b", F.lit(0))).alias(name) for name in types])
 
 
 def classify_exports(docs: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def classify_exports(docs: DataFrame) -> DataFrame:
     A ``data`` element that is not itself a list becomes a NULL row.
     """
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    parsed = _parse(docs, "_rows", "array<array<string>>", status_ok)
-    # Only for bodies that the schemas before reject.
-    parsed = _parse(parsed, "_list", "array<string>", status_ok & F.col("_rows").isNull())
-    parsed = _parse(parsed, "_any", "string", status_ok & F.col("_rows").isNull() & F.col("_list").isNull())
+    parsed = _parse(docs, "body", status_ok, {"_rows": "array<array<string>>"})
+    # Only bodies that this schema rejects are carried on and read again: each is large, and so are its rows.
+    rejected = parsed.withColumn("_left", F.when(status_ok & F.col("_rows").isNull(), F.col("body")))
+    parsed = _parse(rejected, "_left", F.col("_left").isNotNull(), {"_list": "array<string>", "_any": "string"})
     rows = F.coalesce("_rows.data", F.transform("_list.data", lambda e: F.from_json(e, "array<string>")))
     reason = (
         F.when(~status_ok, F.lit("status"))
@@ -65,7 +65,7 @@ def classify_exports(docs: DataFrame) -> DataFrame:
         parsed.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("rows", rows)
-        .drop("_rows", "_list", "_any")
+        .drop("_rows", "_list", "_any", "_left")
     )
 
 
