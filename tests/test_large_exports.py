@@ -7,6 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from measure_lake.plans.analytics import value_outliers
 from measure_lake.sources.tables import export_docs
 
 
@@ -32,3 +33,12 @@ def test_exports_of_one_file_are_parsed_by_several_tasks(spark, tmp_path, settin
     docs = export_docs(spark, str(tmp_path))
     assert docs.select(F.spark_partition_id()).distinct().count() > 1
     assert docs.count() == 50
+
+
+def test_outliers_send_the_quartiles_to_the_rows(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [("f", str(i), "Days", 2001, "1", float(v)) for i, v in enumerate([1, 2, 2, 3, 90])]
+    found = value_outliers(spark.createDataFrame(rows, "source_file string, row_index string, measure_name string, year int, county_fips string, value double"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+    assert [(r["value"], r["q1"], r["q3"]) for r in found.collect()] == [(90.0, 2.0, 3.0)]
