@@ -1,7 +1,7 @@
 """Fetching many URLs across the cluster, one row per URL whatever happens.
 
 URLs are dealt to tasks in groups. Each task fetches a few of them at a time and
-hands on their bodies at once, so it never holds more than those few.
+hands on their bodies one by one; until then, large ones wait in temporary files.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from http.client import HTTPException
+from tempfile import SpooledTemporaryFile
 from urllib.error import HTTPError
 from urllib.request import HTTPDefaultErrorHandler, HTTPErrorProcessor, HTTPHandler, HTTPRedirectHandler, HTTPSHandler, OpenerDirector
 
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame
 from measure_lake.sinks.files import schema_ddl
 
 CHUNK = 1 << 16
+#: Bodies up to this size are kept in memory.
+SMALL_BODY = 1 << 20
 
 
 def web_opener() -> OpenerDirector:
@@ -29,17 +33,29 @@ def web_opener() -> OpenerDirector:
     return opener
 
 
-def _read(response, deadline: float) -> bytes | None:
+def _read(response, deadline: float) -> SpooledTemporaryFile | None:
     """The whole body; None if there is none, TimeoutError if it takes too long."""
-    parts = []
-    while part := response.read(CHUNK):
-        parts.append(part)
-        if time.monotonic() > deadline:
-            raise TimeoutError("time limit reached within the body")
-    return b"".join(parts) if parts or response.headers.get("Content-Length") else None
+    body = SpooledTemporaryFile(max_size=SMALL_BODY)
+    try:
+        while part := response.read(CHUNK):
+            body.write(part)
+            if time.monotonic() > deadline:
+                raise TimeoutError("time limit reached within the body")
+    except BaseException:
+        body.close()
+        raise
+    return body if body.tell() or response.headers.get("Content-Length") else None
+
+
+def _take(body: SpooledTemporaryFile | None) -> bytes | None:
+    if body is None:
+        return None
+    with closing(body):
+        body.seek(0)
+        return body.read()
 
 
-def fetch(opener: OpenerDirector, url: str | None, time_limit: float) -> tuple[int | None, bytes | None, str | None]:
+def fetch(opener: OpenerDirector, url: str | None, time_limit: float) -> tuple[int | None, SpooledTemporaryFile | None, str | None]:
     """(status, body, error) of one URL. An error status keeps its body; a failure without answer has no status."""
     deadline = time.monotonic() + time_limit
     try:
@@ -79,10 +95,11 @@ def fetch_urls(
             for batch in batches:
                 for at in range(0, len(batch), at_once):
                     part = batch.slice(at, at_once)
-                    status, body, error = zip(*pool.map(lambda url: fetch(opener, url, time_limit), part["url"].to_pylist()), strict=True)
-                    text = [None if b is None else b.decode("utf-8", "replace") for b in body]
-                    size = [None if b is None else len(b) for b in body]
-                    columns = [pa.array(status, pa.int32()), pa.array(text, pa.string()), pa.array(size, pa.int64()), pa.array(error, pa.string())]
-                    yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*carried, "http_status", "body", "body_bytes", "error"])
+                    answers = list(pool.map(lambda url: fetch(opener, url, time_limit), part["url"].to_pylist()))
+                    for i, (status, kept, error) in enumerate(answers):
+                        body = _take(kept)
+                        text, size = (None, None) if body is None else (body.decode("utf-8", "replace"), len(body))
+                        columns = [pa.array([status], pa.int32()), pa.array([text], pa.string()), pa.array([size], pa.int64()), pa.array([error], pa.string())]
+                        yield pa.RecordBatch.from_arrays([*part.slice(i, 1).columns, *columns], [*carried, "http_status", "body", "body_bytes", "error"])
 
     return urls.repartition(groups).mapInArrow(run, f"{schema}, http_status int, body string, body_bytes long, error string")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import io
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from measure_lake.plans.analytics import value_outliers
 from measure_lake.sources.tables import export_docs
+from measure_lake.sources.urls import fetch
 
 
 @pytest.fixture
@@ -42,3 +45,23 @@ def test_outliers_send_the_quartiles_to_the_rows(spark, setting):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan
     assert [(r["value"], r["q1"], r["q3"]) for r in found.collect()] == [(90.0, 2.0, 3.0)]
+
+
+class LargeAnswer(io.BytesIO):
+    status, headers = 200, {}
+
+    def open(self, url: str, timeout: float) -> io.BytesIO:
+        return self
+
+
+def test_large_answers_wait_outside_memory():
+    answer = LargeAnswer(b"x" * (1 << 24))
+    tracemalloc.start()
+    try:
+        status, body, error = fetch(answer, "http://example.org", 60.0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (status, error) == (200, None) and peak < 1 << 22
+    with body:
+        assert body.tell() == 1 << 24
