@@ -110,7 +110,9 @@ def partition_overwrite(
 ) -> DataFrame:
     """Replace, in a stored table, exactly the years held by the newest valid export."""
     table = YearTable(spark, root, _OVERWRITE_SCHEMA)
-    table.replace(stored.where(~is_header_line()).withColumn("export_id", F.lit(None).cast("bigint")).select(*_OVERWRITE_COLUMNS))
+    kept = stored.where(~is_header_line()).withColumn("export_id", F.lit(None).cast("bigint")).select(*_OVERWRITE_COLUMNS)
+    # A task sorts its rows by year before it writes them, and a small file may hold very many.
+    table.replace(kept.hint("rebalance", "year"))
     newest = load_rows(latest_export(classify_exports(docs)).select(docs.columns))
     table.replace(newest.withColumn("value", F.col("value_raw")).select(*_OVERWRITE_COLUMNS))
     return table.read()

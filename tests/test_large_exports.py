@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from measure_lake.plans.analytics import value_outliers
+from measure_lake.plans.files import partition_overwrite
+from measure_lake.schema import EXPORT_DOCS_DDL, STORED_COLUMNS
 from measure_lake.sources.tables import export_docs
 from measure_lake.sources.urls import fetch
 
@@ -65,3 +67,12 @@ def test_large_answers_wait_outside_memory():
     assert (status, error) == (200, None) and peak < 1 << 22
     with body:
         assert body.tell() == 1 << 24
+
+
+def test_stored_years_are_written_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ddl = ", ".join(f"{c} {'int' if c == 'year' else 'string'}" for c in STORED_COLUMNS)
+    stored = spark.createDataFrame([{"year": y, "report_year": str(y), "measure_name": "Days", "value": "1"} for y in range(2000, 2020)], ddl).coalesce(1)
+    table = partition_overwrite(spark, stored, spark.createDataFrame([], EXPORT_DOCS_DDL), str(tmp_path / "table"))
+    assert table.count() == 20
+    assert len({path.rsplit("/", 1)[-1].split("-")[1] for path in table.inputFiles()}) > 1
