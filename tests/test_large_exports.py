@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from measure_lake.plans.analytics import value_outliers
+from measure_lake.plans.exports import export_diff
 from measure_lake.plans.files import partition_overwrite
 from measure_lake.schema import EXPORT_DOCS_DDL, STORED_COLUMNS
 from measure_lake.sources.tables import export_docs
@@ -76,3 +77,8 @@ def test_stored_years_are_written_by_several_tasks(spark, tmp_path, setting):
     table = partition_overwrite(spark, stored, spark.createDataFrame([], EXPORT_DOCS_DDL), str(tmp_path / "table"))
     assert table.count() == 20
     assert len({path.rsplit("/", 1)[-1].split("-")[1] for path in table.inputFiles()}) > 1
+
+
+def test_comparing_exports_carries_only_what_is_compared(spark):
+    plan = export_diff(spark.createDataFrame([], EXPORT_DOCS_DDL))._jdf.queryExecution().executedPlan().toString()
+    assert "value" in plan and "state_name" not in plan
