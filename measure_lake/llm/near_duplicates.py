@@ -10,8 +10,13 @@ distance threshold meet at a key.
 
 Of documents that meet at a key, a longer sketch tells apart those that are only
 somewhat alike: 1,024 further MinHash values of one bit each, of which a pair at 0.75 has
-128 wrong on average and more than 173 about once in 100,000 times. Links are
-confirmed on the full shingle sets.
+128 wrong on average and more than 173 about once in 100,000 times. Pairs just
+under the threshold pass it, and a large group of near copies has many such pairs
+with the texts around it. For them, each set also marks which of 1,024 cells hold
+an odd number of its shingles. Where two sets differ in a cell, some shingle there
+is in one of them only, so these cells never outnumber the shingles not shared,
+and too many of them rule a link out for certain. Links are confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -34,7 +39,9 @@ SHINGLE = 5
 CHUNKS, CHUNK = 12, 4
 VALUES = CHUNKS * CHUNK
 SKETCH, MAX_SKETCH_DISTANCE = 1024, 173
+CELL_BITS = 10
 PARTS = [f"p{k}" for k in range(SKETCH // 64)]
+CELLS = [f"c{k}" for k in range((1 << CELL_BITS) // 64)]
 
 _rng = np.random.default_rng(20240229)
 _PLACE = _rng.integers(1 << 62, size=SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,6 +78,12 @@ def long_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(low * np.uint32(0x9E3779B1) >> np.uint32(31)).view(np.int64)
 
 
+def odd_cells(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each cell, set where it holds an odd number of shingles, 64 of them to an integer."""
+    cells = (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=1 << CELL_BITS) & 1).view(np.int64)
+
+
 def _print(shingles: np.ndarray) -> bytes | None:
     return blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
@@ -89,8 +102,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text.as_py()) for text in batch["text"]]
-        parts = np.array([long_sketch(s) for s in sets], dtype=np.int64).reshape(-1, len(PARTS))
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["text"], pa.array(map(_print, sets), pa.binary()), *map(pa.array, parts.T)], ["id", "text", "print", *PARTS])
+        parts = np.array([np.append(long_sketch(s), odd_cells(s)) for s in sets], dtype=np.int64).reshape(-1, len(PARTS + CELLS))
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["text"], pa.array(map(_print, sets), pa.binary()), *map(pa.array, parts.T)], ["id", "text", "print", *PARTS, *CELLS])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +125,13 @@ def chunk_keys(values: Column) -> Column:
 
 
 def _may_link(a: Column, b: Column) -> Column:
-    """Sizes near enough, and no more than the allowed distance between the long sketches."""
+    """Sizes near enough, no more than the allowed distance between the long sketches, and few enough shingles apart.
+
+    At a similarity of 0.75, a seventh of both sets' shingles together is not shared.
+    """
     sizes = 100 * F.least(a["n"], b["n"]) >= 75 * F.greatest(a["n"], b["n"])
-    wrong = [F.bit_count(a[part].bitwiseXOR(b[part])) for part in PARTS]
-    return sizes & (sum(wrong[1:], wrong[0]) <= MAX_SKETCH_DISTANCE)
+    wrong, apart = ([F.bit_count(a[part].bitwiseXOR(b[part])) for part in parts] for parts in (PARTS, CELLS))
+    return sizes & (sum(wrong[1:], wrong[0]) <= MAX_SKETCH_DISTANCE) & (7 * sum(apart[1:], apart[0]) <= a["n"] + b["n"])
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -131,14 +147,14 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     shared = shared_buckets(buckets)
     wanted = firsts.join(shared.select("id").distinct(), "id", "left_semi").select("id", "first_id", F.col("n_shingles").alias("n"))
     texts = rows.join(wanted.select("first_id").distinct(), F.col("doc_id") == F.col("first_id"), "left_semi").select(F.col("doc_id").alias("id"), "text")
-    texts = texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS)}")
-    texts = checkpointed(texts.select(F.xxhash64("print").alias("id"), "text", *PARTS))
+    texts = texts.mapInArrow(_sketch, f"id long, text string, print binary, {', '.join(f'{p} long' for p in PARTS + CELLS)}")
+    texts = checkpointed(texts.select(F.xxhash64("print").alias("id"), "text", *PARTS, *CELLS))
 
     def check(pairs: DataFrame) -> DataFrame:
         a, b = (texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text")) for name in "ab")
         return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long")
 
-    facts = texts.drop("text").join(wanted.select("id", "n"), "id").dropDuplicates(["id"]).select("id", F.struct("n", *PARTS).alias("fact"))
+    facts = texts.drop("text").join(wanted.select("id", "n"), "id").dropDuplicates(["id"]).select("id", F.struct("n", *PARTS, *CELLS).alias("fact"))
     groups = link_buckets(shared, check, facts, _may_link).join(wanted.select("id", "first_id"), "id")
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = groups.join(smallest, "component").select("id", "component_id")

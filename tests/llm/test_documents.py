@@ -57,6 +57,25 @@ def test_near_duplicate_groups(spark, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_texts_just_under_the_threshold_are_not_compared_with_every_near_copy(spark, monkeypatch):
+    """Each of 30 texts has a similarity of 0.73 to each of 30 copies, which link with each other."""
+    rng = random.Random(21)
+    base = sentence(rng, 100).split()
+    changed = lambda i, places: " ".join(f"new{i}" if k in places else w for k, w in enumerate(base))
+    copies = [(i, changed(i, {6 + i}), "s") for i in range(30)]
+    others = [(100 + i, changed(100 + i, {50 + i % 15, 75 + i // 2}), "s") for i in range(30)]
+    compared, link = [], near_duplicates.link_buckets
+
+    def counted(shared, check, *facts):
+        return link(shared, lambda pairs: (compared.append(pairs.count()), check(pairs))[1], *facts)
+
+    monkeypatch.setattr(near_duplicates, "link_buckets", counted)
+    found = near_duplicates.group_near_duplicates(frame(spark, copies + others)).collect()
+    assert {r["component_id"] for r in found if r["doc_id"] < 100} == {0}
+    assert all(r["component_id"] >= 100 for r in found if r["doc_id"] >= 100)
+    assert sum(compared) < 300
+
+
 def test_text_counts(spark, rows):
     expected = {}
     for i, text, _ in rows:
