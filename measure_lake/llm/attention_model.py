@@ -9,9 +9,9 @@ depends on the word alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -19,6 +19,8 @@ WINDOW, STRIDE = 32, 16
 BEGIN, END, OTHER = 0, 1, 2
 #: A model is fitted in so many steps on so many windows each.
 STEPS, BATCH = 400, 192
+#: Size of the steps that go over every window once.
+PASS_RATE = 0.002
 #: Weight of a subword's own count against the equal share.
 SMOOTH = 1e-4
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
@@ -67,6 +69,16 @@ def text_windows(firsts: list[int], steps: Iterable[int]) -> list[list[int]]:
     return [x + [-1] * (WINDOW + 1 - len(x)) for x in cut]
 
 
+def side_by_side(texts: list[np.ndarray]) -> np.ndarray:
+    """Windows of texts, given by their classes with the end, in which each place is predicted once."""
+    found = [np.empty((0, WINDOW + 1), dtype=np.int64)]
+    for text in texts:
+        places = np.full(-(-len(text) // WINDOW) * WINDOW + 1, BEGIN)
+        places[1 : len(text) + 1] = text
+        found.append(np.column_stack([places[:-1].reshape(-1, WINDOW), places[WINDOW::WINDOW]]))
+    return np.concatenate(found)
+
+
 @dataclass
 class WordEnds:
     """Probabilities of the subwords after a word's first one, by smoothed counts of a subword after another."""
@@ -104,8 +116,8 @@ class AttentionModel:
 
     starts: np.ndarray
     weights: dict[str, np.ndarray]
-    ends: WordEnds
-    usual: np.ndarray  # natural log of each class's share of the training words
+    ends: WordEnds | None
+    usual: np.ndarray | None  # natural log of each class's share of the training words
 
     def read_words(self, words: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the class of its first subword and the natural log of the probability of the rest."""
@@ -180,35 +192,67 @@ def fit_model(windows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], n_texts
     counts = counts + 0.1
     weights["words"] += np.log(counts / counts.sum()).astype(np.float32)
     model = AttentionModel(starts, weights, WordEnds.of_pairs(*pairs, vocabulary), usual)
+    _descend(model, (windows[rng.integers(0, len(windows), size=BATCH)] for _ in range(steps)), (0.02 * (1 - step / (steps + 1)) for step in range(1, steps + 1)))
+    return model
+
+
+def pass_over(model: AttentionModel, parts: Iterator[np.ndarray]) -> int:
+    """Improves the model's weights by steps on all windows (as of side_by_side), each taken once; returns their number."""
+    seen = 0
+
+    def batches() -> Iterator[np.ndarray]:
+        nonlocal seen
+        left = np.empty((0, WINDOW + 1), dtype=np.int64)
+        for part in parts:
+            seen += len(part)
+            left = np.concatenate([left, part])
+            full = len(left) // BATCH * BATCH
+            yield from left[:full].reshape(-1, BATCH, WINDOW + 1)
+            left = left[full:]
+        if len(left):
+            yield left
+
+    _descend(model, batches(), repeat(PASS_RATE))
+    return seen
+
+
+def _descend(model: AttentionModel, batches: Iterable[np.ndarray], rates: Iterable[float]) -> None:
+    """One gradient step for each batch of windows, shorter for a batch that isn't full."""
+    weights = model.weights
     means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step in range(1, steps + 1):
-        drawn = windows[rng.integers(0, len(windows), size=BATCH)]
+    for step, (drawn, rate) in enumerate(zip(batches, rates), 1):
         slopes = _slopes(model, drawn[:, :-1], drawn[:, 1:])
         for k, g in slopes.items():
             means[k], squares[k] = 0.9 * means[k] + 0.1 * g, 0.99 * squares[k] + 0.01 * g * g
-            weights[k] -= 0.02 * (1 - step / (steps + 1)) * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-8)
-    return model
+            weights[k] -= rate * len(drawn) / BATCH * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-8)
+
+
+def _sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each place below size, the sum of its rows."""
+    order = np.argsort(places.astype(np.uint16) if size <= 1 << 16 else places, kind="stable")
+    places = places[order]
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    out = np.zeros((size, rows.shape[1]), dtype=rows.dtype)
+    out[places[starts]] = np.add.reduceat(rows[order], starts)
+    return out
 
 
 def _slopes(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean negative log probability; a text's begin is no target."""
     w, f = model.weights, model.forward(inputs)
     share = _softmax(w["words"].copy())
-    joint = f["mix"] * share.T[targets]
+    joint = f["mix"] * np.ascontiguousarray(share.T)[targets]
     blame = joint / joint.sum(axis=2, keepdims=True)
-    counted = (targets != BEGIN)[:, :, None] / targets.size
+    counted = (targets != BEGIN)[:, :, None] / np.float32(targets.size)
     d_topic = ((f["mix"] - blame) * counted).astype(np.float32)
     blame = (blame * counted).astype(np.float32)
-    d_words = np.zeros_like(w["words"].T)
-    np.add.at(d_words, targets.ravel(), -blame.reshape(-1, blame.shape[2]))
-    d_words = d_words.T + blame.sum(axis=(0, 1))[:, None] * share
+    d_words = -_sum_rows(targets.ravel(), blame.reshape(-1, blame.shape[2]), w["words"].shape[1]).T + blame.sum(axis=(0, 1))[:, None] * share
     d_h = d_topic @ w["topic"].T
     d_c = d_h @ w["out"].T
     d_a = d_c @ f["v"].transpose(0, 2, 1)
-    d_s = f["a"] * (d_a - (d_a * f["a"]).sum(axis=2, keepdims=True))
+    d_s = f["a"] * (d_a - np.einsum("ijk,ijk->ij", d_a, f["a"])[:, :, None])
     d_q, d_k, d_v = d_s @ f["k"], d_s.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ d_c
     d_x = d_h + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-    d_embed = np.zeros_like(w["embed"])
-    np.add.at(d_embed, inputs.ravel(), d_x.reshape(-1, d_x.shape[2]))
+    d_embed = _sum_rows(inputs.ravel(), d_x.reshape(-1, d_x.shape[2]), len(w["embed"]))
     over = lambda a, b: np.tensordot(a, b, axes=([0, 1], [0, 1]))
     return {"embed": d_embed, "place": d_x.sum(axis=0), "query": over(f["x"], d_q), "key": over(f["x"], d_k), "value": over(f["x"], d_v), "out": over(f["c"], d_h), "topic": over(f["h"], d_topic), "words": d_words}

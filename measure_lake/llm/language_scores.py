@@ -3,8 +3,9 @@
 A word's probability comes from its count in the training corpus, raised or
 lowered by how much likelier its first subword is after the words before it, and
 from the attention model alone for words that the corpus lacks. The counts of
-words and of subword pairs cover the whole training corpus, and the windows that
-the attention model is fitted on are drawn from all of it. Common
+words and of subword pairs cover the whole training corpus. The attention model
+starts from windows drawn from all of it, then learns from every training text:
+each task goes over its texts once, and the tasks' weights are averaged. Common
 words, in a fixed number, are looked up where a text is read; the other words are
 joined with their counts by Spark.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from measure_lake.llm.attention_model import BATCH, END, STEPS, STRIDE, WINDOW, AttentionModel, add_up, count_pairs, fit_model, text_windows
+from measure_lake.llm.attention_model import BATCH, END, STEPS, STRIDE, WINDOW, AttentionModel, add_up, count_pairs, fit_model, pass_over, side_by_side, text_windows
 from measure_lake.llm.text import let, lower_words
 from measure_lake.llm.tidy import checkpointed
 
@@ -82,7 +84,10 @@ def draw_windows(docs: DataFrame, pieces: Broadcast[bytes], rate: float) -> np.n
     # A word and the space after it have two bytes at least, so no text has more windows.
     steps = F.sequence(F.lit(0), F.floor((F.octet_length("text") + 1) / (2 * STRIDE)).cast("int"))
     spot = lambda seed, k: F.pmod(F.xxhash64(seed, k), F.lit(1 << 30)) / (1 << 30)
-    chosen = docs.select("text", let(F.xxhash64("doc_id", "text"), lambda seed: F.filter(steps, lambda k: spot(seed, k) < rate)).alias("steps")).where(F.size("steps") > 0)
+    # At low rates, windows come from fewer texts, several from each, as every text drawn from is split whole.
+    texts = min(1.0, 4 * rate)
+    some = docs.where(spot(F.xxhash64("doc_id", "text"), F.lit(-1)) < texts)
+    chosen = some.select("text", let(F.xxhash64("doc_id", "text"), lambda seed: F.filter(steps, lambda k: spot(seed, k) < rate / texts)).alias("steps")).where(F.size("steps") > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=pieces.value)
@@ -100,6 +105,41 @@ def draw_windows(docs: DataFrame, pieces: Broadcast[bytes], rate: float) -> np.n
     return windows[np.lexsort(windows.T)]
 
 
+def learn_from_all(docs: DataFrame, pieces: Broadcast[bytes], model: AttentionModel) -> AttentionModel:
+    """The model after steps on every text of docs: the mean of the tasks' weights, by their numbers of windows."""
+    sc = docs.sparkSession.sparkContext
+    shared = sc.broadcast((model.starts, model.weights))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = SentencePieceProcessor(model_proto=pieces.value)
+        starts, weights = shared.value
+        own = AttentionModel(starts, {k: w.copy() for k, w in weights.items()}, None, None)  # steps need no counts
+
+        def windows() -> Iterator[np.ndarray]:
+            classes: dict[bytes, int] = {}
+            for batch in batches:
+                for at in range(0, len(batch), 128):
+                    split = [lower_words(t) for t in batch["text"].slice(at, 128).to_pylist()]
+                    if len(classes) > REMEMBER:
+                        classes = {}
+                    if new := list(set().union(*split) - classes.keys()):
+                        classes |= zip(new, starts[[w[0] for w in _subwords(processor, new)]].tolist(), strict=True)
+                    yield side_by_side([np.array([*map(classes.__getitem__, words), END]) for words in split])
+
+        seen = pass_over(own, windows())
+        flat = np.concatenate([w.ravel() for w in own.weights.values()])
+        yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "weights"])
+
+    parts = docs.select("text").mapInArrow(run, "seen long, weights binary").where("seen > 0").rdd
+    add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+    seen, total = parts.map(lambda r: (r["seen"], r["seen"] * np.frombuffer(r["weights"], dtype=np.float32).astype(np.float64))).treeAggregate((0, 0.0), add, add)
+    if not seen:
+        return model
+    ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+    means = np.split((total / seen).astype(np.float32), ends)
+    return replace(model, weights={k: m.reshape(w.shape) for (k, w), m in zip(model.weights.items(), means, strict=True)})
+
+
 class TextScorer:
     """Scores texts as far as common words go, and lists the other words with the model's part."""
 
@@ -154,9 +194,8 @@ def score_texts(docs: DataFrame, training: Column, pieces_path: str, id_col: str
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 probability by smoothed word
-    counts) and score (by the model). The attention model is fitted on windows
-    drawn from all training documents, as many as its steps take. A null text
-    counts as empty. Every row of docs gets a row of its own, also where ids are
+    counts) and score (by the model), which has learnt from every training
+    document. A null text counts as empty. Every row of docs gets a row of its own, also where ids are
     shared or null.
     """
     with open(pieces_path, "rb") as file:
@@ -176,6 +215,7 @@ def score_texts(docs: DataFrame, training: Column, pieces_path: str, id_col: str
     windows = draw_windows(learnt, shared_pieces, STEPS * BATCH / max(1, total / STRIDE + ends))
     vocabulary = SentencePieceProcessor(model_proto=pieces).get_piece_size()
     model = fit_model(windows, (pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)), ends, vocabulary)
+    model = learn_from_all(learnt, shared_pieces, model)
     shared = sc.broadcast((pieces, model, known))
 
     floor = np.log10(total + distinct + 1)

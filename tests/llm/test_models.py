@@ -151,6 +151,30 @@ def test_subword_counts_cover_all_training_texts(spark, monkeypatch):
     assert all(fitted["model"].starts[w[0]] != attention_model.OTHER for w in words)
 
 
+def test_attention_learns_from_every_text(spark):
+    """Only the order of words in the last of 3,000 texts differs."""
+    with open(MODEL, "rb") as file:
+        pieces = spark.sparkContext.broadcast(file.read())
+    processor = SentencePieceProcessor(model_proto=pieces.value)
+    model = attention_model.train_model([[processor.encode(w) for w in ("the", "cat", "sat")]], processor.get_piece_size(), steps=2)
+    start = {k: w.copy() for k, w in model.weights.items()}
+    learnt = []
+    for last in ("the cat sat", "sat cat the"):
+        docs = spark.createDataFrame([(i, "the cat sat" if i < 2999 else last) for i in range(3000)], "doc_id long, text string")
+        learnt.append(language_scores.learn_from_all(docs, pieces, model).weights)
+    assert all(np.array_equal(model.weights[k], w) for k, w in start.items())
+    assert all(np.abs(learnt[0][k] - learnt[1][k]).max() > 1e-7 for k in ("embed", "words", "query"))
+
+
+def test_every_place_is_predicted_once_in_a_pass():
+    texts = [np.arange(3, 3 + n) for n in (1, 31, 32, 33, 90)]
+    windows = attention_model.side_by_side(texts)
+    targets = windows[:, 1:].ravel()
+    assert targets[targets != attention_model.BEGIN].tolist() == np.concatenate(texts).tolist()
+    model = attention_model.train_model([[[1], [2]]], vocabulary=40, classes=120, steps=1)
+    assert attention_model.pass_over(model, iter([windows] * 50)) == 50 * len(windows)
+
+
 def test_windows_come_from_all_texts(spark):
     docs = spark.createDataFrame([(i, "a b c " * n) for i, n in enumerate([0, 1, 10, 11, 40])], "doc_id long, text string")
     with open(MODEL, "rb") as file:
