@@ -26,10 +26,29 @@ SMOOTH = 1e-4
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
+def reuse_memory() -> None:
+    """Lets this process keep the memory of freed arrays for the next ones.
+
+    By default, C's allocator gives memory back as soon as the arrays of a step are freed, and
+    fetching it anew takes as long as the sums themselves. It keeps more once a large array was freed.
+    """
+    np.empty(24 << 20, dtype=np.uint8)
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays with size 1; much faster than numpy's own for short rows."""
+    return _times(x, np.ones((x.shape[-1], 1), dtype=x.dtype))
+
+
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """x @ w as one product of two matrices, however many axes x has."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(axis=-1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    x /= _sums(x)
     return x
 
 
@@ -128,11 +147,12 @@ class AttentionModel:
         """Batched masked attention over (windows, WINDOW) classes, for the places from since on."""
         w = self.weights
         x = w["embed"][inputs] + w["place"]
-        q, k, v = x[:, since:] @ w["query"], x @ w["key"], x @ w["value"]
+        late = x[:, since:]
+        q, k, v = _times(late, w["query"]), _times(x, w["key"]), _times(x, w["value"])
         a = _softmax(q @ k.transpose(0, 2, 1) + MASK[since:])
         c = a @ v
-        h = x[:, since:] + c @ w["out"]
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "c": c, "h": h, "mix": _softmax(h @ w["topic"])}
+        h = late + _times(c, w["out"])
+        return {"x": x, "q": q, "k": k, "v": v, "a": a, "c": c, "h": h, "mix": _softmax(_times(h, w["topic"]))}
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log of the probability of each class of each text, one after another.
@@ -218,6 +238,7 @@ def pass_over(model: AttentionModel, parts: Iterator[np.ndarray]) -> int:
 
 def _descend(model: AttentionModel, batches: Iterable[np.ndarray], rates: Iterable[float]) -> None:
     """One gradient step for each batch of windows, shorter for a batch that isn't full."""
+    reuse_memory()
     weights = model.weights
     means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
     for step, (drawn, rate) in enumerate(zip(batches, rates), 1):
@@ -229,30 +250,27 @@ def _descend(model: AttentionModel, batches: Iterable[np.ndarray], rates: Iterab
 
 def _sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """For each place below size, the sum of its rows."""
-    order = np.argsort(places.astype(np.uint16) if size <= 1 << 16 else places, kind="stable")
-    places = places[order]
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    out = np.zeros((size, rows.shape[1]), dtype=rows.dtype)
-    out[places[starts]] = np.add.reduceat(rows[order], starts)
-    return out
+    width = rows.shape[1]
+    cells = places[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), size * width).reshape(size, width).astype(rows.dtype)
 
 
 def _slopes(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean negative log probability; a text's begin is no target."""
     w, f = model.weights, model.forward(inputs)
     share = _softmax(w["words"].copy())
-    joint = f["mix"] * np.ascontiguousarray(share.T)[targets]
-    blame = joint / joint.sum(axis=2, keepdims=True)
+    blame = f["mix"] * np.ascontiguousarray(share.T)[targets]
     counted = (targets != BEGIN)[:, :, None] / np.float32(targets.size)
-    d_topic = ((f["mix"] - blame) * counted).astype(np.float32)
-    blame = (blame * counted).astype(np.float32)
-    d_words = -_sum_rows(targets.ravel(), blame.reshape(-1, blame.shape[2]), w["words"].shape[1]).T + blame.sum(axis=(0, 1))[:, None] * share
-    d_h = d_topic @ w["topic"].T
-    d_c = d_h @ w["out"].T
+    blame *= counted / _sums(blame)
+    d_topic = f["mix"] * counted - blame
+    flat = blame.reshape(-1, blame.shape[2])
+    d_words = -_sum_rows(targets.ravel(), flat, w["words"].shape[1]).T + flat.sum(axis=0)[:, None] * share
+    d_h = _times(d_topic, w["topic"].T)
+    d_c = _times(d_h, w["out"].T)
     d_a = d_c @ f["v"].transpose(0, 2, 1)
     d_s = f["a"] * (d_a - np.einsum("ijk,ijk->ij", d_a, f["a"])[:, :, None])
     d_q, d_k, d_v = d_s @ f["k"], d_s.transpose(0, 2, 1) @ f["q"], f["a"].transpose(0, 2, 1) @ d_c
-    d_x = d_h + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
+    d_x = d_h + _times(d_q, w["query"].T) + _times(d_k, w["key"].T) + _times(d_v, w["value"].T)
     d_embed = _sum_rows(inputs.ravel(), d_x.reshape(-1, d_x.shape[2]), len(w["embed"]))
-    over = lambda a, b: np.tensordot(a, b, axes=([0, 1], [0, 1]))
+    over = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
     return {"embed": d_embed, "place": d_x.sum(axis=0), "query": over(f["x"], d_q), "key": over(f["x"], d_k), "value": over(f["x"], d_v), "out": over(f["c"], d_h), "topic": over(f["h"], d_topic), "words": d_words}

@@ -12,7 +12,6 @@ joined with their counts by Spark.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -24,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from measure_lake.llm.attention_model import BATCH, END, STEPS, STRIDE, WINDOW, AttentionModel, add_up, count_pairs, fit_model, pass_over, side_by_side, text_windows
-from measure_lake.llm.text import let, lower_words
+from measure_lake.llm.attention_model import BATCH, END, STEPS, STRIDE, WINDOW, AttentionModel, add_up, count_pairs, fit_model, pass_over, reuse_memory, side_by_side, text_windows
+from measure_lake.llm.text import let, lower_words, numbered_words
 from measure_lake.llm.tidy import checkpointed
 
 COMMON_WORDS = 1 << 17
-REMEMBER = 200_000
+#: So many texts are read together, and each distinct word in them once.
+TEXTS = 1024
 #: Stands for the end of a text among the words' hashes.
 END_KEY = 0
 
@@ -51,16 +51,10 @@ def count_words(docs: DataFrame, pieces: Broadcast[bytes]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, ends = Counter(), 0
-        pack = lambda keys, words, n: pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "letters", "n"])
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(lower_words(text.as_py()))
-            ends += len(batch)
-            if len(seen) > REMEMBER:
-                yield pack(map(_key, seen), list(seen), seen.values())
-                seen = Counter()
-        yield pack([END_KEY, *map(_key, seen)], [None, *seen], [ends, *seen.values()])
+            words, codes, _ = numbered_words(batch["text"])
+            n = np.bincount(codes, minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array([END_KEY, *map(_key, words)], pa.int64()), pa.array([None, *words], pa.binary()), pa.array(np.append(len(batch), n))], ["word", "letters", "n"])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=pieces.value)
@@ -116,15 +110,11 @@ def learn_from_all(docs: DataFrame, pieces: Broadcast[bytes], model: AttentionMo
         own = AttentionModel(starts, {k: w.copy() for k, w in weights.items()}, None, None)  # steps need no counts
 
         def windows() -> Iterator[np.ndarray]:
-            classes: dict[bytes, int] = {}
             for batch in batches:
-                for at in range(0, len(batch), 128):
-                    split = [lower_words(t) for t in batch["text"].slice(at, 128).to_pylist()]
-                    if len(classes) > REMEMBER:
-                        classes = {}
-                    if new := list(set().union(*split) - classes.keys()):
-                        classes |= zip(new, starts[[w[0] for w in _subwords(processor, new)]].tolist(), strict=True)
-                    yield side_by_side([np.array([*map(classes.__getitem__, words), END]) for words in split])
+                for at in range(0, len(batch), TEXTS):
+                    words, codes, sizes = numbered_words(batch["text"].slice(at, TEXTS))
+                    classes = starts[[w[0] for w in _subwords(processor, words)]] if words else codes
+                    yield side_by_side([np.append(part, END) for part in np.split(classes[codes], np.cumsum(sizes)[:-1])])
 
         seen = pass_over(own, windows())
         flat = np.concatenate([w.ravel() for w in own.weights.values()])
@@ -145,37 +135,23 @@ class TextScorer:
 
     def __init__(self, pieces: bytes, model: AttentionModel, common: tuple[np.ndarray, np.ndarray]) -> None:
         self.processor, self.model, self.common = SentencePieceProcessor(model_proto=pieces), model, common
-        self.forget()
+        reuse_memory()
 
-    def forget(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.facts = [np.array([], dtype=t) for t in (np.int64, np.int64, np.float32, np.int64)]
-
-    def learn(self, words: list[bytes]) -> None:
-        """Facts of words: hash, class of the first subword, log probability of the rest, count if common (else 0)."""
-        kinds, logs = self.model.read_words(_subwords(self.processor, words))
-        keys = np.array([_key(w) for w in words], dtype=np.int64)
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """For every word of the texts, then its end: text number, hash, count if common (else 0), the model's log
+        probability, and how much likelier, in logs, its first subword is here than elsewhere."""
+        words, codes, sizes = numbered_words(texts)
+        kinds, logs = self.model.read_words(_subwords(self.processor, words)) if words else (codes, np.array([]))
+        keys = np.array([*map(_key, words)], dtype=np.int64)
         known, counts = self.common
         at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
         found = np.where(known[at] == keys, counts[at], 0) if len(known) else np.zeros_like(keys)
-        self.codes |= zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True)
-        self.facts = [np.concatenate([a, np.array(b, dtype=a.dtype)]) for a, b in zip(self.facts, (keys, kinds, logs, found), strict=True)]
-
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
-        """For every word of the texts, then its end: text number, hash, count if common, the model's log
-        probability, and how much likelier, in logs, its first subword is here than elsewhere."""
-        split = [lower_words(t) for t in texts]
-        if len(self.codes) > REMEMBER:
-            self.forget()
-        if new := list(set().union(*split) - self.codes.keys()):
-            self.learn(new)
-        codes = [np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words)) for words in split]
-        keys, kinds, logs, counts = self.facts
-        ended = lambda values, last: np.concatenate([x for c in codes for x in (values[c], [last])])
-        classes = [np.append(kinds[c], END) for c in codes]
-        chances = self.model.log_probabilities(classes)
-        text = np.repeat(np.arange(len(texts)), [len(c) + 1 for c in codes])
-        return text, ended(keys, END_KEY).astype(np.int64), ended(counts, -1).astype(np.int64), chances + ended(logs, 0.0), chances - self.model.usual[np.concatenate(classes)]
+        # One more word, the end, stands after each text.
+        every, last = np.insert(codes, np.cumsum(sizes), len(words)), np.cumsum(sizes + 1)
+        classes = np.append(kinds, END)[every]
+        chances = self.model.log_probabilities(np.split(classes, last[:-1]))
+        text = np.repeat(np.arange(len(texts)), sizes + 1)
+        return text, np.append(keys, END_KEY)[every], np.append(found, -1)[every], chances + np.append(logs, 0.0).astype(np.float32)[every], chances - self.model.usual[classes]
 
 
 def common_words(counts: DataFrame, size: int) -> DataFrame:
@@ -224,9 +200,9 @@ def score_texts(docs: DataFrame, training: Column, pieces_path: str, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TextScorer(*shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                part = batch.slice(at, 128)
-                text, keys, n, log, lift = scorer.read(part["text"].to_pylist())
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
+                text, keys, n, log, lift = scorer.read(part["text"])
                 n = np.where(keys == END_KEY, ends, n)
                 here = (n > 0) | (keys == END_KEY)
                 add = lambda values: np.bincount(text[here], values[here], len(part))

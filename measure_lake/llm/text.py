@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +45,13 @@ def line_key(line: Column) -> Column:
 def lower_words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8 bytes, with A-Z lower-cased and other letters as they are."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+
+def numbered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of texts, as in lower_words; the place there of every word, in order; the number of words in each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    flat = pc.list_flatten(split)
+    full = pc.greater(pc.binary_length(flat), 0)  # spaces at a text's ends leave empty words
+    sizes = np.bincount(pc.list_parent_indices(split).filter(full).to_numpy(), minlength=len(texts))
+    coded = flat.filter(full).dictionary_encode()
+    return coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy().astype(np.int64), sizes

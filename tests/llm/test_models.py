@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import resource
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from measure_lake.llm import attention_model, domain_mix, embedding_duplicates, language_scores, line_crf, piece_codec, tidy, word_classifier
+from measure_lake.llm.text import lower_words, numbered_words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [None, "", " ", "Hello  world", "a\n\n b\t c ", "日本語 🎉 é", "<s> </s> <0x41>", "word " * 3000]
@@ -175,6 +178,23 @@ def test_every_place_is_predicted_once_in_a_pass():
     assert attention_model.pass_over(model, iter([windows] * 50)) == 50 * len(windows)
 
 
+def test_gradient_steps_reuse_memory():
+    """Else every step fetches some 10 MB anew from the system, page by page."""
+    model = attention_model.train_model([[[1], [2]]], vocabulary=40, steps=1)
+    windows = np.random.default_rng(1).integers(0, 2048, (20 * attention_model.BATCH, attention_model.WINDOW + 1))
+    fetched = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    before = fetched()
+    attention_model.pass_over(model, iter([windows]))
+    assert fetched() - before < 20 * 1000
+
+
+def test_numbered_words_are_the_words_of_each_text():
+    texts = [" The  the\tCAT ", None, "", "\x0b\x0c", "É é\u00a0x\x1cy\x85", "a\r\nb the"]
+    words, codes, sizes = numbered_words(pa.array(["unused", *texts]).slice(1))
+    assert len(set(words)) == len(words) and sizes.tolist() == [len(lower_words(t)) for t in texts]
+    assert [words[c] for c in codes] == [w for t in texts for w in lower_words(t)]
+
+
 def test_windows_come_from_all_texts(spark):
     docs = spark.createDataFrame([(i, "a b c " * n) for i, n in enumerate([0, 1, 10, 11, 40])], "doc_id long, text string")
     with open(MODEL, "rb") as file:
