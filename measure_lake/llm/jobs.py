@@ -74,9 +74,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """Each document's probability of being clean, toxic or poor, learnt from labelled documents."""
     domain = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, CLEAN)
-    rows = labelled_texts(labelled, labels, domain, 8000).collect()
-    model = word_classifier.fit_classifier([r["text"] for r in rows], np.array([r["label"] for r in rows], dtype=np.int64), 3)
-    return word_classifier.score_documents(docs, model)
+    return word_classifier.score_documents(docs, word_classifier.learn_classifier(labelled_texts(labelled, labels, domain, 8000), 3))
 
 
 def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

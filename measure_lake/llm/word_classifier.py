@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from measure_lake.llm.line_crf import WIDTH, describe_line
+from measure_lake.llm.tidy import checkpointed
 
 #: Lower-cases A-Z and turns ASCII punctuation and control characters into spaces.
 FOLD = bytes(ord(chr(i).lower()) if chr(i) in string.ascii_uppercase else 32 if i < 128 and not chr(i).isalnum() else i for i in range(256))
@@ -101,16 +103,59 @@ def fit_classifier(texts: list[str], labels: np.ndarray, n_classes: int, n_words
     model = WordClassifier(vocabulary, np.zeros((len(vocabulary) + WIDTH, n_classes), dtype=np.float32))
     if not texts:
         return model
-    x, y = model.features(texts), np.eye(n_classes, dtype=np.float32)[labels]
     change = model.features([a for a, _ in pairs]) - model.features([b for _, b in pairs]) if pairs else None
-    means, squares = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    model.weights = fit_weights(model.features(texts), labels, n_classes, change, counterfactual, rounds, decay)
+    return model
+
+
+def fit_weights(x: np.ndarray, labels: np.ndarray, n_classes: int, change: np.ndarray | None = None, counterfactual: float = 0.0, rounds: int = 300, decay: float = 1e-4) -> np.ndarray:
+    """(features, classes) weights for the rows of x; change holds how the features of swapped sentences differ."""
+    y, weights = np.eye(n_classes, dtype=np.float32)[labels], np.zeros((x.shape[1], n_classes), dtype=np.float32)
+    means, squares = np.zeros_like(weights), np.zeros_like(weights)
     for k in range(1, rounds + 1):
-        slope = x.T @ (y - softmax(x @ model.weights)) / len(x) - decay * model.weights
+        slope = x.T @ (y - softmax(x @ weights)) / len(x) - decay * weights
         if change is not None:
-            slope -= counterfactual * change.T @ (change @ model.weights) / len(change)
+            slope -= counterfactual * change.T @ (change @ weights) / len(change)
         means, squares = 0.9 * means + 0.1 * slope, 0.99 * squares + 0.01 * slope**2
-        model.weights += 0.05 * (means / (1 - 0.9**k)) / (np.sqrt(squares / (1 - 0.99**k)) + 1e-8)
-    return model
+        weights += 0.05 * (means / (1 - 0.9**k)) / (np.sqrt(squares / (1 - 0.99**k)) + 1e-8)
+    return weights
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        words = pa.array([list(word_set(t)) for t in texts], pa.list_(pa.binary()))
+        shapes = pa.array([describe_line((t or "").encode("utf-8", "surrogatepass")) for t in texts], pa.list_(pa.float32()))
+        yield pa.RecordBatch.from_arrays([batch["label"], words, shapes], ["label", "words", "shape"])
+
+
+def learn_classifier(rows: DataFrame, n_classes: int, n_words: int = 1000) -> WordClassifier:
+    """What fit_classifier learns from the texts and labels of rows, with words counted by Spark.
+
+    The driver gets the chosen words and their places in each text, but no texts.
+    """
+    classes = range(n_classes)
+    described = checkpointed(rows.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(_describe, "label int, words array<binary>, shape array<float>"))
+    in_class = [F.count_if(F.col("label") == k).alias(f"n{k}") for k in classes]
+    sizes = described.agg(*in_class).first()
+    counts = described.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), *in_class).where("n >= 3")
+    expected = [F.col("n") * F.lit(float(size)) / F.lit(float(max(1, sum(sizes)))) for size in sizes]
+    gains = [(F.col(f"n{k}") - expected[k]) * (F.col(f"n{k}") - expected[k]) / F.greatest(expected[k], F.lit(0.5)) for k in classes]
+    best = counts.select("word", F.greatest(*gains).alias("gain")).orderBy(F.desc("gain"), "word").limit(n_words).collect()
+    vocabulary = {bytes(r["word"]): i for i, r in enumerate(best)}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [[vocabulary[w] for w in words if w in vocabulary] for words in batch["words"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(places, pa.list_(pa.int32())), batch["shape"]], ["label", "places", "shape"])
+
+    found = described.mapInArrow(place, "label int, places array<int>, shape array<float>").toArrow()
+    x = np.zeros((len(found), len(vocabulary) + WIDTH), dtype=np.float32)
+    if not len(x):
+        return WordClassifier(vocabulary, np.zeros((x.shape[1], n_classes), dtype=np.float32))
+    x[np.repeat(np.arange(len(x)), pc.list_value_length(found["places"]).to_numpy()), pc.list_flatten(found["places"]).to_numpy()] = 1
+    x[:, -WIDTH:] = pc.list_flatten(found["shape"]).to_numpy().reshape(-1, WIDTH)
+    return WordClassifier(vocabulary, fit_weights(x, found["label"].to_numpy(), n_classes))
 
 
 def score_documents(docs: DataFrame, model: WordClassifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

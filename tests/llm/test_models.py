@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from measure_lake.llm import attention_model, domain_mix, embedding_duplicates, language_scores, line_crf, piece_codec, tidy, word_classifier
+from measure_lake.llm import attention_model, domain_mix, embedding_duplicates, jobs, language_scores, line_crf, piece_codec, tidy, word_classifier
 from measure_lake.llm.text import lower_words, numbered_words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -92,6 +92,22 @@ def test_swapped_groups_get_equal_scores():
     assert score(20.0, "awful fools") > 0.5
 
 
+def test_domains_are_learnt_without_bringing_texts_to_the_driver(spark, monkeypatch):
+    kinds = ["the calm weather and market", "awful fools and pests", "buy cheap pills #### now"]
+    texts = [f"{kinds[i % 3]} text {i % 11}" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 2), int(i % 3 == 1)) for i in range(90)], "doc_id long, quality int, toxic int")
+    brought, collect = [], type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda df: brought.append(df.columns) or collect(df))
+    scored = jobs.domain_scores(docs, docs, labels)
+    monkeypatch.undo()
+    assert not any("text" in columns for columns in brought)
+    plain = word_classifier.fit_classifier(texts, np.arange(90) % 3, 3).score(texts)
+    assert np.allclose([r["scores"] for r in scored.orderBy("doc_id").collect()], plain, atol=1e-3)
+    assert (plain.argmax(axis=1) == np.arange(90) % 3).all()
+    assert np.allclose(jobs.domain_scores(docs, docs, labels.limit(0)).first()["scores"], 1 / 3)
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 10 + i % 7, [0.9, 0.1] if i % 3 else [0.2, 0.8]) for i in range(300)]
     members = spark.createDataFrame(rows, "doc_id long, tokens long, scores array<double>")
